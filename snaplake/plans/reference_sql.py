@@ -276,10 +276,13 @@ int_listing_enriched AS (
 )"""
 
 
-def with_ctes(select: str, with_calendar: bool = True) -> str:
-    """A full statement: the shared CTE chain followed by `select`."""
+def with_ctes(select: str, with_calendar: bool = True, extra: str = "") -> str:
+    """A full statement: the shared CTE chain (plus `extra` CTEs) followed by `select`."""
     parts = [SILVER_LISTINGS_CTE, SILVER_CALENDAR_CTE, SILVER_REVIEWS_CTE]
-    return "WITH " + ",".join(parts) + "," + _star_ctes(with_calendar).rstrip(",") + "\n" + select
+    chain = ",".join(parts) + "," + _star_ctes(with_calendar).rstrip(",")
+    if extra:
+        chain += "," + extra.strip().rstrip(",")
+    return "WITH " + chain + "\n" + select
 
 
 NEIGHBOURHOOD_SUMMARY_SELECT = f"""
