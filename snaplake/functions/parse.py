@@ -71,22 +71,20 @@ def parse_flag(c: Column | str) -> Column:
     return F.when(c == "t", F.lit(True)).when(c == "f", F.lit(False))
 
 
+# The same forms as one anchored test on the untrimmed text (spaces only around it).
+DATE_GATE = r"(?s)^ *[0-9]{4}(?:-[0-9]{1,2}(?:-[0-9]{1,2})?)?(?:[ T].*)?$"
+
+
 def parse_date(c: Column | str) -> Column:
     """yyyy, yyyy-M or yyyy-M-d (optionally followed by ' ...' or 'T...') as a date.
 
     A missing month or day is taken as 1; a date that does not exist is NULL.
+    One regular-expression test admits exactly these forms (four-digit year,
+    spaces only around them); Spark's own date cast, which reads the same
+    forms, then builds the value and rejects impossible dates.
     """
-    t = F.trim(_col(c))
-    year = F.regexp_extract(t, DATE_PATTERN, 1)
-    month = F.regexp_extract(t, DATE_PATTERN, 2)
-    day = F.regexp_extract(t, DATE_PATTERN, 3)
-    iso = F.concat_ws(
-        "-",
-        year,
-        F.lpad(F.when(month == "", "1").otherwise(month), 2, "0"),
-        F.lpad(F.when(day == "", "1").otherwise(day), 2, "0"),
-    )
-    return F.when(year != "", iso.try_cast("date"))
+    c = _col(c)
+    return F.when(c.rlike(DATE_GATE), c.try_cast("date"))
 
 
 def trim_spaces(c: Column | str) -> Column:

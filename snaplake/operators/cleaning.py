@@ -115,11 +115,21 @@ def _with_missing(df: DataFrame, spec: Sequence[tuple[str, Parser | None]]) -> D
     return df
 
 
-def _typed(df: DataFrame, spec: Sequence[tuple[str, Parser | None]], ingested_at: Column) -> DataFrame:
+def _typed(
+    df: DataFrame,
+    spec: Sequence[tuple[str, Parser | None]],
+    ingested_at: Column,
+    parsed: dict[str, str] | None = None,
+) -> DataFrame:
+    """Final typed projection; `parsed` maps columns already parsed (for filtering
+    or ranking before the shuffle) to the helper column holding the value."""
+    parsed = parsed or {}
     known = {c for c, _ in spec}
     extra = [c for c in df.columns if c not in known and c not in SCOPE and not c.startswith("_")]
     cols = [F.col(c) for c in SCOPE]
-    cols += [(fn(F.col(c)) if fn else F.col(c)).alias(c) for c, fn in spec]
+    cols += [
+        (F.col(parsed[c]) if c in parsed else fn(F.col(c)) if fn else F.col(c)).alias(c) for c, fn in spec
+    ]
     cols += [F.col(c) for c in extra]
     cols.append(ingested_at.alias("_ingested_at"))
     return df.select(*cols)
@@ -157,7 +167,8 @@ def clean_listings(raw: DataFrame, ingested_at: Column | None = None) -> DataFra
     """
     df = _listing_candidates(raw).where(listing_reject_reason().isNull())
     df = keep_one(df, SCOPE + ["_id"], _listing_order())
-    return _typed(df, LISTING_SPEC, ingested_at if ingested_at is not None else run_timestamp())
+    parsed = {"id": "_id", "price": "_price", "last_scraped": "_scraped"}
+    return _typed(df, LISTING_SPEC, ingested_at if ingested_at is not None else run_timestamp(), parsed)
 
 
 def classify_listing_rows(raw: DataFrame) -> DataFrame:
@@ -191,7 +202,8 @@ def clean_calendar(raw: DataFrame, ingested_at: Column | None = None) -> DataFra
     df = df.where(F.col("_listing_id").isNotNull() & F.col("_date").isNotNull())
     order = text_order([c for c, _ in CALENDAR_SPEC if c not in ("listing_id", "date")])
     df = keep_one(df, SCOPE + ["_listing_id", "_date"], order)
-    return _typed(df, CALENDAR_SPEC, ingested_at if ingested_at is not None else run_timestamp())
+    parsed = {"listing_id": "_listing_id", "date": "_date"}
+    return _typed(df, CALENDAR_SPEC, ingested_at if ingested_at is not None else run_timestamp(), parsed)
 
 
 def clean_reviews(raw: DataFrame, ingested_at: Column | None = None) -> DataFrame:
@@ -201,7 +213,8 @@ def clean_reviews(raw: DataFrame, ingested_at: Column | None = None) -> DataFram
     df = df.where(F.col("_id").isNotNull() & F.col("_listing_id").isNotNull())
     order = text_order([c for c, _ in REVIEW_SPEC if c != "id"])
     df = keep_one(df, SCOPE + ["_id"], order)
-    return _typed(df, REVIEW_SPEC, ingested_at if ingested_at is not None else run_timestamp())
+    parsed = {"id": "_id", "listing_id": "_listing_id"}
+    return _typed(df, REVIEW_SPEC, ingested_at if ingested_at is not None else run_timestamp(), parsed)
 
 
 CLEANERS = {"listings": clean_listings, "calendar": clean_calendar, "reviews": clean_reviews}
