@@ -22,8 +22,10 @@ from tests.compare import assert_same, duck, rows_of_spark
         ("scd2_merge_snapshot", R.SCD2_PROPERTY_HISTORY_SQL),
     ],
 )
-def test_history_matches_sql(spark, mid_dir, name, sql):
-    assert_same(getattr(Q, name)(spark, mid_dir), duck(mid_dir), sql)
+@pytest.mark.parametrize("which", ["mid_dir", "odd_dir"])
+def test_history_matches_sql(spark, request, which, name, sql):
+    tables = request.getfixturevalue(which)
+    assert_same(getattr(Q, name)(spark, tables), duck(tables), sql)
 
 
 def test_fold_and_late_landing_equal_full_build(spark, small_dir):
