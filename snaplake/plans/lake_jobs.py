@@ -277,6 +277,42 @@ def update_history(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame
     return spark.read.parquet(v1)
 
 
+def _latest_version(spark: SparkSession, folder: str) -> str | None:
+    """The newest version folder (by name) under a history folder, if any."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return None
+    names = sorted(
+        st.getPath().getName() for st in fs.listStatus(p)
+        if st.isDirectory() and st.getPath().getName().startswith("v")
+        and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+    )
+    return f"{folder}/{names[-1]}" if names else None
+
+
+def advance_history(spark: SparkSession, root: str, rows: DataFrame, scopes: Sequence[Scope]) -> DataFrame:
+    """Applies the rows of this run's scopes to the latest history version.
+
+    Only listings present in those scopes are touched; a listing that gets a
+    snapshot older than one already applied is rebuilt from all its rows. The
+    result is written as a new version folder (only complete versions, with a
+    _SUCCESS marker, are ever read back), never over the version it read.
+    """
+    folder = f"{root}/history"
+    latest = _latest_version(spark, folder)
+    new_rows = rows.where(scope_filter(scopes))
+    applied = rows.where(~scope_filter(scopes))
+    if latest is None:
+        history = spark.createDataFrame([], H.scd2_history(rows).schema)
+    else:
+        history = spark.read.parquet(latest)
+    out = f"{folder}/v{_now():%Y%m%d%H%M%S%f}"
+    H.apply_snapshots(history, applied, new_rows).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def warehouse_models_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Builds gold, publishes the models, updates history and runs the fourteen data tests."""
     root = run_folder(spark, "lake")
@@ -352,9 +388,7 @@ def run_incremental(spark: SparkSession, tables_dir: str, root: str, stop_after:
         if stop_after == "processed":
             return L.ledger_state(spark.read.parquet(events_path)).select(*L.STATE_COLUMNS)
         publish(spark, root)
-        rows = spark.table("stg_dim_property")
-        hist_path = f"{root}/history/v{_now():%Y%m%d%H%M%S%f}"
-        H.scd2_history(rows).write.parquet(hist_path)
+        advance_history(spark, root, spark.table("stg_dim_property"), scopes)
         L.next_events(spark.read.parquet(events_path), done, "complete", _now()).write.mode("append").parquet(events_path)
     return L.ledger_state(spark.read.parquet(events_path)).select(*L.STATE_COLUMNS)
 

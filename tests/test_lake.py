@@ -116,3 +116,17 @@ def test_incremental_run_is_idempotent_and_resumes(spark, small_dir):
     # Gold holds each pending scope once, not twice, after the restart.
     fact = spark.read.parquet(f"{root}/gold/fact_listings")
     assert fact.groupBy("city_slug", "snapshot_date", "listing_id").count().where("count > 1").count() == 0
+
+
+def test_incremental_history_equals_full_rebuild(spark, small_dir):
+    from snaplake.operators import history as H
+
+    root = _fresh()
+    J.run_incremental(spark, small_dir, root)
+    latest = J._latest_version(spark, f"{root}/history")
+    rows = spark.read.parquet(f"{root}/gold/dim_property")
+    from snaplake.operators.models import stg_dim_property
+    from snaplake.sources.lake import read_scopes as rs
+
+    staged = stg_dim_property(rs(spark, f"{root}/gold/dim_property", rows.schema))
+    assert rows_of_spark(spark.read.parquet(latest)) == rows_of_spark(H.scd2_history(staged))
