@@ -55,6 +55,25 @@ def approx_calendar_median_price(calendar: DataFrame, accuracy: int = 10_000) ->
     )
 
 
+def calendar_occupancy(calendar: DataFrame) -> DataFrame:
+    """Per listing and scope: calendar days, days open for booking, days taken, and
+    the taken share of days whose availability is known (NULL when none is known).
+
+    One map-side partial aggregate per listing; a listing's days are bounded
+    (about a year per snapshot), so no group grows with the data.
+    """
+    avail = F.col("available")
+    agg = calendar.groupBy(*SCOPE, "listing_id").agg(
+        F.count(F.lit(1)).alias("calendar_days"),
+        F.count_if(avail).alias("available_days"),
+        F.count_if(~avail).alias("unavailable_days"),
+        F.count(avail).alias("_known"),
+    )
+    return agg.withColumn(
+        "occupancy_rate", F.when(F.col("_known") > 0, F.col("unavailable_days") / F.col("_known"))
+    ).drop("_known")
+
+
 def calendar_scopes(calendar: DataFrame) -> DataFrame:
     """The scopes that have at least one calendar row (one small row each)."""
     return calendar.groupBy(*SCOPE).agg(F.lit(True).alias("_has_calendar"))

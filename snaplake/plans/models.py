@@ -54,6 +54,11 @@ def approx_listing_median_price(spark: SparkSession, tables_dir: str) -> DataFra
     return S.approx_calendar_median_price(silver_table(spark, tables_dir, "calendar"))
 
 
+def calendar_occupancy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each listing's calendar days that are taken, per scope (a demand signal)."""
+    return S.calendar_occupancy(silver_table(spark, tables_dir, "calendar"))
+
+
 def repriced_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each silver listing's own price beside the price the star schema uses."""
     run_ts = run_timestamp()

@@ -334,3 +334,10 @@ SELECT city_slug, snapshot_date, price_tier, count(*) AS listings,
 FROM stg_dim_property GROUP BY city_slug, snapshot_date, price_tier""")
 # City display name and country per slug found in the listings dumps.
 CITY_METADATA_LOOKUP_SQL = with_ctes("SELECT * FROM cities")
+# Taken share of each listing's calendar days with known availability, per scope.
+CALENDAR_OCCUPANCY_SQL = with_ctes("""
+SELECT city_slug, snapshot_date, listing_id, count(*) AS calendar_days,
+    count(CASE WHEN available THEN 1 END) AS available_days,
+    count(CASE WHEN NOT available THEN 1 END) AS unavailable_days,
+    CASE WHEN count(available) > 0 THEN count(CASE WHEN NOT available THEN 1 END) / count(available) END AS occupancy_rate
+FROM silver_calendar GROUP BY city_slug, snapshot_date, listing_id""")

@@ -27,6 +27,7 @@ CASES = [
     ("mart_host_performance", R.MART_HOST_PERFORMANCE_SQL),
     ("price_tier_distribution", R.PRICE_TIER_DISTRIBUTION_SQL),
     ("city_metadata_lookup", R.CITY_METADATA_LOOKUP_SQL),
+    ("calendar_occupancy", R.CALENDAR_OCCUPANCY_SQL),
 ]
 
 
