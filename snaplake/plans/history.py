@@ -77,7 +77,9 @@ def scd2_incremental_fold(spark: SparkSession, tables_dir: str) -> DataFrame:
     dates = [r[0] for r in rows.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
     history = spark.createDataFrame([], H.scd2_history(rows).schema)
     for i, d in enumerate(dates):
-        step = H.apply_snapshots(history, rows.where(F.col("snapshot_date") < d), rows.where(F.col("snapshot_date") == d))
+        # Dates go strictly upwards, so no step can hold a late snapshot: the
+        # late-arrival check (an aggregate over all applied rows) is skipped.
+        step = H.apply_snapshots(history, None, rows.where(F.col("snapshot_date") == d))
         history = _write_version(spark, step, f"{base}/step={i:04d}")
     return history
 

@@ -34,7 +34,10 @@ _TIME_OF = {"downloaded": "downloaded_at", "uploaded": "uploaded_at", "processed
 def apply_events(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Applies one scope's new events, in seq order, to its kept entry."""
     entry = dict(zip(["status", "downloaded_at", "uploaded_at", "processed_at", "completed_at", "last_seq"], state.get)) if state.exists else None
-    events = pd.concat(list(batches)).sort_values("seq")
+    frames = [b for b in batches if len(b)]
+    if not frames:
+        return
+    events = pd.concat(frames).sort_values("seq")
     for ev in events.itertuples(index=False):
         if entry is not None and entry["last_seq"] is not None and ev.seq <= entry["last_seq"]:
             continue  # already applied before a restart
