@@ -82,11 +82,12 @@ def int_listing_enriched(
     """Each staged fact row widened with property, host and location attributes.
 
     Left joins on scope plus surrogate key, so there is exactly one output row
-    per fact row. A host with a large share of listings makes the host join
-    skewed; adaptive execution splits such a partition (or broadcasts the
-    host side when it turns out small at run time).
+    per fact row. The scope is part of every join key, so even a host with a
+    large share of all listings is split into one partition per scope; within
+    a scope, adaptive execution splits a partition that is still too large (or
+    broadcasts the host side when it turns out small at run time).
     """
-    f = fact.alias("f")
+    f = fact
     p = prop.select(
         *SCOPE, "property_key", "property_type", "room_type", "accommodates", "bedrooms", "bathrooms",
         "beds", "price_tier", "minimum_nights", "instant_bookable",
@@ -96,8 +97,20 @@ def int_listing_enriched(
         "host_acceptance_rate_pct", "host_since",
     )
     loc = location.select(*SCOPE, "location_key", "country", "latitude", "longitude")
-    out = f.join(p, SCOPE + ["property_key"], "left").join(h, SCOPE + ["host_key"], "left")
-    out = out.join(loc, SCOPE + ["location_key"], "left")
+    # Fact rows without a host or neighbourhood can match nothing, yet an outer
+    # join would still send all of them to the one partition of the NULL key.
+    # They get a per-row key no dimension key can equal (MD5 keys are hex, these
+    # contain ':'), which spreads them evenly and leaves the match unchanged.
+    f = f.withColumns(
+        {
+            "_host_join": F.coalesce("host_key", F.concat(F.lit("no-host:"), F.col("fact_key"))),
+            "_location_join": F.coalesce("location_key", F.concat(F.lit("no-location:"), F.col("fact_key"))),
+        }
+    )
+    h = h.withColumnRenamed("host_key", "_host_join")
+    loc = loc.withColumnRenamed("location_key", "_location_join")
+    out = f.join(p, SCOPE + ["property_key"], "left").join(h, SCOPE + ["_host_join"], "left")
+    out = out.join(loc, SCOPE + ["_location_join"], "left")
     return out.select(
         "city_slug", "fact_key", "listing_id", "snapshot_date", "city", "neighbourhood",
         "review_scores_rating", "review_scores_cleanliness", "review_scores_location",
