@@ -25,7 +25,10 @@ def shared_root(spark: SparkSession) -> str:
             root = None
     if not root:
         root = tempfile.mkdtemp(prefix="snaplake-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        try:
+            spark.conf.set(CHECKPOINT_CONF, root)
+        except Exception:
+            pass
     try:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(root)
