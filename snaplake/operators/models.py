@@ -122,6 +122,38 @@ def int_listing_enriched(
     )
 
 
+def _cols(cols: list[str], prefix: str = "") -> str:
+    return ", ".join(f"{prefix}`{c}`" for c in cols)
+
+
+# Published views as SQL text over named gold sources (gold_<table>), so that every
+# query re-reads the gold folders: the views follow gold without being published again.
+STAGING_VIEW_SQL = {
+    "stg_fact_listings": f"SELECT {_cols(STG_FACT_COLUMNS)} FROM gold_fact_listings WHERE listing_id IS NOT NULL",
+    "stg_dim_property": f"SELECT {_cols(STG_PROPERTY_COLUMNS)} FROM gold_dim_property WHERE listing_id IS NOT NULL",
+    "stg_dim_host": f"SELECT {_cols(STG_HOST_COLUMNS)} FROM gold_dim_host WHERE host_id IS NOT NULL",
+    "stg_dim_location": f"SELECT {_cols(STG_LOCATION_COLUMNS)} FROM gold_dim_location WHERE neighbourhood IS NOT NULL",
+    "stg_dim_date": f"SELECT {_cols(STG_DATE_COLUMNS)} FROM gold_dim_date",
+}
+ENRICHED_VIEW_SQL = """
+SELECT f.city_slug, f.fact_key, f.listing_id, f.snapshot_date, f.city, f.neighbourhood, f.review_scores_rating,
+    f.review_scores_cleanliness, f.review_scores_location, f.number_of_reviews, f.availability_365,
+    f.availability_30, f.calculated_host_listings_count, p.property_type, p.room_type, p.accommodates,
+    p.bedrooms, p.bathrooms, p.beds, p.price_tier, p.minimum_nights, p.instant_bookable, h.host_id,
+    h.host_name, h.is_superhost, h.host_response_rate_pct, h.host_acceptance_rate_pct, h.host_since,
+    l.country, l.latitude, l.longitude
+FROM stg_fact_listings f
+LEFT JOIN stg_dim_property p
+  ON p.city_slug = f.city_slug AND p.snapshot_date = f.snapshot_date AND p.property_key = f.property_key
+LEFT JOIN stg_dim_host h
+  ON h.city_slug = f.city_slug AND h.snapshot_date = f.snapshot_date
+ AND h.host_key = coalesce(f.host_key, concat('no-host:', f.fact_key))
+LEFT JOIN stg_dim_location l
+  ON l.city_slug = f.city_slug AND l.snapshot_date = f.snapshot_date
+ AND l.location_key = coalesce(f.location_key, concat('no-location:', f.fact_key))
+"""
+
+
 def _mean_parts(c: str, name: str, micros: bool) -> list[Column]:
     value = P.micro_units(c) if micros else F.col(c).cast("long")
     return [F.sum(value).alias(f"_{name}_sum"), F.count(c).alias(f"_{name}_n")]

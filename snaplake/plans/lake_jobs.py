@@ -206,20 +206,18 @@ def publish(spark: SparkSession, root: str, measured_at=None) -> dict[str, str]:
     replaced whole. Returns each published name with its kind.
     """
     for name in GOLD_TABLES:
-        spark.sql(
-            f"CREATE OR REPLACE TEMP VIEW gold_{name} AS SELECT * FROM parquet.`{root}/gold/{name}`"
+        path = f"{root}/gold/{name}"
+        # Partition discovery would type snapshot_date as a date; the view keeps
+        # the scope columns as text, like every other table of the lake.
+        cols = ", ".join(
+            f"CAST(`{c}` AS STRING) AS `{c}`" if c in SCOPE else f"`{c}`" for c in spark.read.parquet(path).columns
         )
-    gold = {name: spark.table(f"gold_{name}") for name in GOLD_TABLES}
-    stg = M.staging_models(gold)
+        spark.sql(f"CREATE OR REPLACE TEMP VIEW gold_{name} AS SELECT {cols} FROM parquet.`{path}`")
     kinds = {}
-    for name, df in stg.items():
-        df.createOrReplaceTempView(name)
+    for name, sql in M.STAGING_VIEW_SQL.items():
+        spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS {sql}")
         kinds[name] = "view"
-    enriched = M.int_listing_enriched(
-        spark.table("stg_fact_listings"), spark.table("stg_dim_property"),
-        spark.table("stg_dim_host"), spark.table("stg_dim_location"),
-    )
-    enriched.createOrReplaceTempView("int_listing_enriched")
+    spark.sql(f"CREATE OR REPLACE TEMP VIEW int_listing_enriched AS {M.ENRICHED_VIEW_SQL}")
     kinds["int_listing_enriched"] = "view"
     tables = {
         "mart_neighbourhood_summary": M.mart_neighbourhood_summary(spark.table("int_listing_enriched")),

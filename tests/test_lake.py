@@ -130,3 +130,33 @@ def test_incremental_history_equals_full_rebuild(spark, small_dir):
 
     staged = stg_dim_property(rs(spark, f"{root}/gold/dim_property", rows.schema))
     assert rows_of_spark(spark.read.parquet(latest)) == rows_of_spark(H.scd2_history(staged))
+
+
+def test_published_models_keep_text_scopes_and_follow_gold(spark, small_dir):
+    root = _fresh()
+    J.build_gold(spark, small_dir, root)
+    kinds = J.publish(spark, root)
+    assert kinds["stg_fact_listings"] == "view" and kinds["mart_host_performance"] == "table"
+    for name in ["stg_fact_listings", "int_listing_enriched", "mart_neighbourhood_summary", "dq_metrics_summary"]:
+        assert dict(spark.table(name).dtypes)["snapshot_date"] == "string"
+    before = spark.table("stg_fact_listings").count()
+    # Clearing one scope of gold shows up in the views without publishing again.
+    scope = spark.table("stg_fact_listings").select("city_slug", "snapshot_date").first()
+    gone = spark.table("stg_fact_listings").where(
+        (F.col("city_slug") == scope[0]) & (F.col("snapshot_date") == scope[1])
+    ).count()
+    fact = spark.read.parquet(f"{root}/gold/fact_listings")
+    write_scopes(fact.limit(0).withColumn("snapshot_date", F.col("snapshot_date").cast("string")),
+                 f"{root}/gold/fact_listings", scopes=[(scope[0], scope[1])])
+    assert spark.table("stg_fact_listings").count() == before - gone
+
+
+def test_published_enriched_view_equals_dataframe_model(spark, small_dir):
+    from snaplake.operators import models as M
+
+    root = _fresh()
+    gold = J.build_gold(spark, small_dir, root)
+    J.publish(spark, root)
+    stg = M.staging_models(gold)
+    direct = M.int_listing_enriched(stg["stg_fact_listings"], stg["stg_dim_property"], stg["stg_dim_host"], stg["stg_dim_location"])
+    assert rows_of_spark(spark.table("int_listing_enriched"), direct.columns) == rows_of_spark(direct)
