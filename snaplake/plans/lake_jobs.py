@@ -39,8 +39,6 @@ log = logging.getLogger(__name__)
 
 TABLES = ["listings", "calendar", "reviews"]
 GOLD_TABLES = ["dim_date", "dim_host", "dim_location", "dim_property", "fact_listings"]
-VIEW_MODELS = ["stg_fact_listings", "stg_dim_property", "stg_dim_host", "stg_dim_location", "stg_dim_date", "int_listing_enriched"]
-TABLE_MODELS = ["mart_neighbourhood_summary", "mart_host_performance", "dq_metrics_summary"]
 
 
 def _now() -> _dt.datetime:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from snaplake.operators import ledger as L
 from snaplake.operators import models as M
