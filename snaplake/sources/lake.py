@@ -80,6 +80,7 @@ def write_scopes(
     scopes: Sequence[Scope] | None = None,
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
+    rebalance: bool = True,
 ) -> list[Scope]:
     """Replaces the scopes of a partitioned table with the rows of df.
 
@@ -89,6 +90,11 @@ def write_scopes(
     returned.
     """
     obs = Observation(f"scopes_{uuid.uuid4().hex}")
+    if rebalance:
+        # Cluster rows by scope before writing, so each scope gets a few
+        # well-sized files rather than one file per upstream task; adaptive
+        # execution splits a scope too large for one task and merges small ones.
+        df = df.hint("rebalance", *SCOPE)
     observed = df.observe(obs, F.collect_set(F.struct(*SCOPE)).alias("scopes"))
     writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*SCOPE)
     for k, v in (options or {}).items():
