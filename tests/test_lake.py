@@ -160,3 +160,15 @@ def test_published_enriched_view_equals_dataframe_model(spark, small_dir):
     stg = M.staging_models(gold)
     direct = M.int_listing_enriched(stg["stg_fact_listings"], stg["stg_dim_property"], stg["stg_dim_host"], stg["stg_dim_location"])
     assert rows_of_spark(spark.table("int_listing_enriched"), direct.columns) == rows_of_spark(direct)
+
+
+def test_landed_dumps_read_back_exactly(spark, odd_dir):
+    # Raw tables with quoted newlines, emoji, long free text and repeated rows.
+    for table in ("listings", "reviews"):
+        raw = read_raw(spark, odd_dir, table)
+        folder = _fresh() + f"/bronze/{table}"
+        report = {(r[0], r[1]): r[2] for r in land_dumps(raw, folder).collect()}
+        back = scan_dumps(spark, folder)
+        assert rows_of_spark(back, raw.columns) == rows_of_spark(raw)
+        counts = {(r[0], r[1]): r[2] for r in back.groupBy("city_slug", "snapshot_date").count().collect()}
+        assert counts == report
