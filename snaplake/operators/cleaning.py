@@ -166,7 +166,9 @@ def clean_listings(raw: DataFrame, ingested_at: Column | None = None) -> DataFra
     wins over a good one; an unparseable price stays as NULL.
     """
     df = _listing_candidates(raw).where(listing_reject_reason().isNull())
-    df = keep_one(df, SCOPE + ["_id"], _listing_order())
+    # Ids repeat only as a few stale copies, so no key is hot: rank after the
+    # shuffle without a map-side pre-limit (and its sort of every column).
+    df = keep_one(df, SCOPE + ["_id"], _listing_order(), map_side_limit=False)
     parsed = {"id": "_id", "price": "_price", "last_scraped": "_scraped"}
     return _typed(df, LISTING_SPEC, ingested_at if ingested_at is not None else run_timestamp(), parsed)
 
@@ -201,7 +203,9 @@ def clean_calendar(raw: DataFrame, ingested_at: Column | None = None) -> DataFra
     df = raw.withColumns({"_listing_id": P.parse_bigint("listing_id"), "_date": P.parse_date("date")})
     df = df.where(F.col("_listing_id").isNotNull() & F.col("_date").isNotNull())
     order = text_order([c for c, _ in CALENDAR_SPEC if c not in ("listing_id", "date")])
-    df = keep_one(df, SCOPE + ["_listing_id", "_date"], order)
+    # One key per listing and day: copies are a multi-unit listing's units, so
+    # no key is hot and the map-side pre-limit is not worth its sort.
+    df = keep_one(df, SCOPE + ["_listing_id", "_date"], order, map_side_limit=False)
     parsed = {"listing_id": "_listing_id", "date": "_date"}
     return _typed(df, CALENDAR_SPEC, ingested_at if ingested_at is not None else run_timestamp(), parsed)
 
@@ -212,7 +216,7 @@ def clean_reviews(raw: DataFrame, ingested_at: Column | None = None) -> DataFram
     df = raw.withColumns({"_id": P.parse_bigint("id"), "_listing_id": P.parse_bigint("listing_id")})
     df = df.where(F.col("_id").isNotNull() & F.col("_listing_id").isNotNull())
     order = text_order([c for c, _ in REVIEW_SPEC if c != "id"])
-    df = keep_one(df, SCOPE + ["_id"], order)
+    df = keep_one(df, SCOPE + ["_id"], order, map_side_limit=False)
     parsed = {"id": "_id", "listing_id": "_listing_id"}
     return _typed(df, REVIEW_SPEC, ingested_at if ingested_at is not None else run_timestamp(), parsed)
 

@@ -40,9 +40,9 @@ def test_no_python_rows_and_no_cartesian_products(spark, small_dir, fn):
 
 
 def test_dedup_limits_rows_before_the_shuffle(spark, small_dir):
-    for df in (clean_listings(read_raw(spark, small_dir, "listings")), clean_calendar(read_raw(spark, small_dir, "calendar"))):
-        plan = plan_of(df)
-        assert "WindowGroupLimit" in plan and "Partial" in plan
+    # Nearly unique keys (listing ids, calendar days): no map-side sort for a pre-limit.
+    assert "WindowGroupLimit" not in plan_of(clean_listings(read_raw(spark, small_dir, "listings")))
+    assert "WindowGroupLimit" not in plan_of(clean_calendar(read_raw(spark, small_dir, "calendar")))
     # A busy host is reduced per map task before its rows are shuffled.
     assert "Partial" in plan_of(dim_host(clean_listings(read_raw(spark, small_dir, "listings"))))
 
