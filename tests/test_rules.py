@@ -118,3 +118,20 @@ def test_threshold_limits_are_strict(spark):
                                    "metric string, limit_value double, direction string")
     got = [(r["snapshot_date"], r["value"]) for r in Qy.threshold_breaches(metrics, limits).collect()]
     assert got == [("s2", 0.03)]
+
+
+def test_discovery_on_small_pages(spark):
+    from snaplake.operators.discovery import discover_snapshots
+
+    # Made-up index pages: repeated links, a malformed date, a city not in the catalogue.
+    html = (
+        '<a href="https://x.example/aa/bb/cc/2024-03-04/data/listings.csv.gz">l</a>'
+        '<a href="https://x.example/aa/bb/cc/2024-03-04/data/calendar.csv.gz">c</a>'
+        '<a href="https://x.example/aa/bb/cc/2023-12-04/data/listings.csv.gz">l</a>'
+        '<a href="https://x.example/aa/bb/cc/2024-6-5/data/listings.csv.gz">bad</a>'
+        '<a href="https://x.example/zz/yy/xx/2024-01-01/data/listings.csv.gz">other</a>'
+    )
+    pages = spark.createDataFrame([(1, "u", html), (2, "v", 'see "aa/bb/cc/2025-01-02/" too')], "page_id bigint, url string, html string")
+    catalog = spark.createDataFrame([("c1", "aa/bb/cc"), ("c2", "dd/ee/ff")], "city_slug string, url_path string")
+    got = [(r[0], r[1]) for r in discover_snapshots(pages, catalog).collect()]
+    assert got == [("c1", "2023-12-04"), ("c1", "2024-03-04"), ("c1", "2025-01-02")]
