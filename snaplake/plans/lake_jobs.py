@@ -152,9 +152,15 @@ def silver_to_gold(
     if scopes:
         have = {(r[0], r[1]) for r in listings.select(*SCOPE).distinct().collect()}
         skipped = [s for s in scopes if s not in have]
-        for city, date in skipped:
-            log.warning("skipping %s/%s: no silver listings", city, date)
         scopes = [s for s in scopes if s in have]
+    elif calendar is not None:
+        # Over all scopes: a calendar without listings in its scope builds nothing.
+        orphan = calendar.select(*SCOPE).distinct().join(listings.select(*SCOPE).distinct(), SCOPE, "left_anti")
+        skipped = [(r[0], r[1]) for r in orphan.collect()]
+    else:
+        skipped = []
+    for city, date in skipped:
+        log.warning("skipping %s/%s: no silver listings", city, date)
     repriced = S.reprice(listings, calendar).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         star = {
