@@ -135,3 +135,27 @@ def test_discovery_on_small_pages(spark):
     catalog = spark.createDataFrame([("c1", "aa/bb/cc"), ("c2", "dd/ee/ff")], "city_slug string, url_path string")
     got = [(r[0], r[1]) for r in discover_snapshots(pages, catalog).collect()]
     assert got == [("c1", "2023-12-04"), ("c1", "2024-03-04"), ("c1", "2025-01-02")]
+
+
+def test_ledger_stream_restarts_to_the_batch_state(spark):
+    import tempfile
+
+    from snaplake.streaming.ledger_stream import current_state, run_ledger_stream
+
+    t = [dt.datetime(2024, 1, d) for d in range(1, 9)]
+    # Made-up events arriving as three files, with a stop and restart after the first.
+    files = [
+        [(1, "a", "s", "downloaded", t[0]), (2, "a", "s", "uploaded", t[1]), (3, "b", "s", "processed", t[1])],
+        [(4, "a", "s", "complete", t[2]), (5, "b", "s", "uploaded", t[3]), (6, "c", "s", "downloaded", t[3])],
+        [(7, "a", "s", "downloaded", t[4]), (8, "b", "s", "complete", t[5])],
+    ]
+    schema = "seq bigint, city_slug string, snapshot_date string, status string, at timestamp"
+    root = tempfile.mkdtemp(prefix="ledger-", dir="/tmp")
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{root}/events/part={i}")
+        if i != 1:
+            run_ledger_stream(spark, f"{root}/events", f"{root}/updates", f"{root}/checkpoint")
+    streamed = current_state(spark, f"{root}/updates")
+    batch = L.ledger_state(spark.createDataFrame([r for f in files for r in f], schema))
+    cols = ["city_slug", "snapshot_date", "status", "downloaded_at", "uploaded_at", "processed_at", "completed_at"]
+    assert sorted(tuple(r) for r in streamed.select(*cols).collect()) == sorted(tuple(r) for r in batch.select(*cols).collect())
