@@ -53,25 +53,31 @@ def _labellers() -> dict[str, Column]:
     }
 
 
-def estimate_accuracies(patterns: list[tuple[tuple[int, ...], int]], passes: int = 50) -> tuple[float, list[float], dict[tuple[int, ...], float]]:
-    """The share of good documents, each labeller's accuracy, and each vote pattern's probability of good."""
-    width = len(patterns[0][0]) if patterns else 0
-    prior, accuracy, posterior = 0.7, [0.8] * width, {}
+def estimate_accuracies(patterns: list[tuple[tuple[int, ...], int]], passes: int = 50) -> tuple[list[dict[int, tuple[float, float]]], dict[tuple[int, ...], float]]:
+    """Each labeller's accuracy as {vote: (share among bad, among good documents)}, and each vote pattern's probability of good.
+
+    Labellers can be sharp on one side only, so each vote has its own accuracy.
+    The first guess trusts any vote for bad.
+    """
+    posterior = {votes: 0.1 if BAD in votes else 0.9 for votes, _ in patterns}
+    accuracy: list[dict[int, tuple[float, float]]] = []
+    total = sum(count for _, count in patterns)
     for _ in range(passes):
+        good = sum(posterior[votes] * count for votes, count in patterns)
+        accuracy = []
+        for k in range(len(patterns[0][0]) if patterns else 0):
+            shares = {}
+            for vote in (GOOD, BAD, ABSTAIN):
+                cast = [(posterior[votes], count) for votes, count in patterns if votes[k] == vote]
+                of_good = sum(p * count for p, count in cast)
+                of_bad = sum(count for _, count in cast) - of_good
+                shares[vote] = ((of_bad + 1) / (total - good + 3), (of_good + 1) / (good + 3))  # one imagined vote of each
+            accuracy.append(shares)
         for votes, _ in patterns:
-            odds = math.log(prior / (1 - prior))
-            for vote, right in zip(votes, accuracy, strict=True):
-                if vote != ABSTAIN:
-                    odds += math.log(right / (1 - right)) * (1 if vote == GOOD else -1)
+            odds = math.log((good + 1) / (total - good + 1))
+            odds += sum(math.log(shares[vote][1] / shares[vote][0]) for vote, shares in zip(votes, accuracy, strict=True))
             posterior[votes] = 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
-        good = sum(posterior[votes] * count for votes, count in patterns)
-        prior = min(0.95, max(0.05, good / max(1, sum(count for _, count in patterns))))
-        for k in range(width):
-            cast = [(posterior[votes] if votes[k] == GOOD else 1 - posterior[votes], count) for votes, count in patterns if votes[k] != ABSTAIN]
-            # One imagined right and one wrong vote keep an accuracy off 0 and 1.
-            right = (1 + sum(p * count for p, count in cast)) / (2 + sum(count for _, count in cast))
-            accuracy[k] = min(0.99, max(0.51, right))  # a labeller is assumed better than a coin
-    return prior, accuracy, posterior
+    return accuracy, posterior
 
 
 def score_quality(docs: DataFrame, text_column: str = "text", training_rows: int = 20_000, hash_bits: int = 16) -> DataFrame:
@@ -87,7 +93,7 @@ def score_quality(docs: DataFrame, text_column: str = "text", training_rows: int
     voted = measured.withColumn("votes", F.array(*_labellers().values()))
     # At most three to the power of the number of labellers, whatever the corpus.
     patterns = [(tuple(row.votes), row["count"]) for row in voted.groupBy("votes").count().collect()]
-    _, _, posterior = estimate_accuracies(patterns)
+    _, posterior = estimate_accuracies(patterns)
     spark = docs.sparkSession
     known = spark.createDataFrame([(list(votes), p) for votes, p in posterior.items()], "votes array<int>, weak_score double")
     labelled = voted.join(F.broadcast(known), "votes")
