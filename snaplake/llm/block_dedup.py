@@ -43,14 +43,16 @@ class _Words(Bucket):
     def markers(self) -> np.ndarray:
         return self._hash(np.flatnonzero(self.left >= self.block), self.block) & MARKER_BITS
 
-    def candidates(self, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def candidates(self, repeated: np.ndarray) -> np.ndarray:
         blocks = np.flatnonzero((self.offset % self.block == 0) & (self.left >= self.block))
         hit = blocks[contains(repeated, self._hash(blocks, self.block) & MARKER_BITS)]
         near = np.zeros(len(self.left) + 1, np.int32)  # windows that hold the block start up to width - block words before it
         np.add.at(near, np.maximum(hit - (self.width - self.block), 0), 1)
         np.add.at(near, hit + 1, -1)
-        starts = np.flatnonzero((np.cumsum(near[:-1]) > 0) & (self.left >= self.width))
-        return starts, self._hash(starts, self.width)
+        return np.flatnonzero((np.cumsum(near[:-1]) > 0) & (self.left >= self.width))
+
+    def window_hashes(self, starts: np.ndarray) -> np.ndarray:
+        return self._hash(starts, self.width)
 
     def result(self, starts: np.ndarray) -> pa.Table:
         depth = np.zeros(len(self.left) + 1, np.int32)

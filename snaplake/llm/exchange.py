@@ -1,10 +1,9 @@
 """Finds window hashes that occur in more than one place of a corpus.
 
 Documents are dealt into buckets of a few MB. A bucket sends each of its
-distinct 64-bit keys once, packed with others for the same range of keys, and
-gets back one bit for each: whether another bucket sent that key too. A key
-that a third of all documents share therefore costs eight bytes a bucket, and
-no task ever gathers a document group. Rows that move are packed arrays, so the
+distinct 64-bit keys, packed with others for the same range of keys, and learns
+which of them occur again. A key that a third of all documents share costs a few
+bytes a bucket, and no task ever gathers a group of documents. Rows that move are packed arrays, so the
 shuffle stays near the size of the keys themselves.
 """
 
@@ -20,8 +19,8 @@ from pyspark.sql import functions as F
 #: Markers only choose candidates, so their upper six bytes do.
 MARKER_BITS = np.uint64(2**64 - 2**16)
 
-SENT = "bucket long, range long, round int, keys binary"
-ANSWERS = "bucket long, range long, round int, bits binary"
+#: Round 1 carries markers, round 2 windows; round 0 is what a bucket keeps for itself.
+PACKED = "bucket long, range long, round int, data binary"
 
 
 def deal(docs: DataFrame, id_column: str, text: Column, bucket_bytes: int) -> tuple[DataFrame, int]:
@@ -49,49 +48,39 @@ def _unpack(data: bytes, round_: int) -> np.ndarray:
     return keys.view("<u8").ravel()
 
 
-def send(bucket: int, keys: np.ndarray, ranges: int, round_: int) -> pa.Table:
-    """Distinct ascending keys as one packed row for each range that has any."""
+def _cuts(keys: np.ndarray, ranges: int) -> list[int]:
     edges = np.array([i * 2**64 // ranges for i in range(1, ranges)], np.uint64)
-    cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
+    return [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
+
+
+def _rows(bucket: int, ranges: list[int], round_: int, data: list[bytes]) -> pa.Table:
+    size = len(ranges)
+    columns = [pa.array([bucket] * size, pa.int64()), pa.array(ranges, pa.int64()), pa.array([round_] * size, pa.int32()), pa.array(data, pa.binary())]
+    return pa.table(columns, ["bucket", "range", "round", "data"])
+
+
+def send(bucket: int, keys: np.ndarray, ranges: int, round_: int) -> pa.Table:
+    """Ascending keys as one packed row for each range that has any."""
+    cuts = _cuts(keys, ranges)
     full = [i for i in range(ranges) if cuts[i] < cuts[i + 1]]
-    return pa.table(
-        {
-            "bucket": pa.array([bucket] * len(full), pa.int64()),
-            "range": pa.array(full, pa.int64()),
-            "round": pa.array([round_] * len(full), pa.int32()),
-            "keys": pa.array([_pack(keys[cuts[i] : cuts[i + 1]], round_) for i in full], pa.binary()),
-        }
-    )
+    return _rows(bucket, full, round_, [_pack(keys[cuts[i] : cuts[i + 1]], round_) for i in full])
 
 
 def _answer(sent: pa.Table) -> pa.Table:
-    """One bit for each key of each row: whether another row has it too."""
-    arrays = [_unpack(x, of) for x, of in zip(sent["keys"].to_pylist(), sent["round"].to_pylist(), strict=True)]
+    """To markers, those that occur again; to windows, one bit for each."""
+    round_ = sent["round"][0].as_py()
+    if not round_:
+        return sent
+    arrays = [_unpack(x, round_) for x in sent["data"].to_pylist()]
     keys = np.sort(np.concatenate(arrays))
-    shared = keys[1:][keys[1:] == keys[:-1]]
-    bits = []
-    for own in arrays:
-        at = np.searchsorted(shared, own)
-        found = at < len(shared)
-        found[found] = shared[at[found]] == own[found]
-        bits.append(np.packbits(found).tobytes())
-    return sent.drop(["keys"]).append_column("bits", pa.array(bits, pa.binary()))
+    repeated = keys[1:][keys[1:] == keys[:-1]]
+    found = [contains(repeated, own) for own in arrays]
+    data = [_pack(own[own_found], 1) if round_ == 1 else np.packbits(own_found).tobytes() for own, own_found in zip(arrays, found, strict=True)]
+    return sent.drop(["data"]).append_column("data", pa.array(data, pa.binary()))
 
 
 def answer(sent: DataFrame) -> DataFrame:
-    return sent.groupBy("range").applyInArrow(_answer, ANSWERS)
-
-
-def read_answer(answers: pa.Table, round_: int, keys: np.ndarray, ranges: int) -> np.ndarray:
-    """The keys that other buckets have too, from the answers to what `send` sent."""
-    edges = np.array([i * 2**64 // ranges for i in range(1, ranges)], np.uint64)
-    cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
-    found = np.zeros(len(keys), bool)
-    for at, of, bits in zip(answers["range"].to_pylist(), answers["round"].to_pylist(), answers["bits"].to_pylist(), strict=True):
-        if of == round_:
-            size = cuts[at + 1] - cuts[at]
-            found[cuts[at] : cuts[at + 1]] = np.unpackbits(np.frombuffer(bits, np.uint8), count=size)
-    return keys[found]
+    return sent.groupBy("range").applyInArrow(_answer, PACKED)
 
 
 def contains(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -100,16 +89,16 @@ def contains(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return sorted_keys[np.minimum(np.searchsorted(sorted_keys, keys), len(sorted_keys) - 1)] == keys
 
 
-def split_repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys, and those of them that stand in `keys` more than once."""
+def first_two(ordered: np.ndarray) -> np.ndarray:
+    """Of ordered keys, where the first two copies of each are. Two are enough to show that it occurs again."""
+    stays = np.ones(len(ordered), bool)
+    stays[2:] = ordered[2:] != ordered[:-2]
+    return stays
+
+
+def twice_at_most(keys: np.ndarray) -> np.ndarray:
     ordered = np.sort(keys)
-    if not len(ordered):
-        return ordered, ordered
-    first = np.ones(len(ordered), bool)
-    first[1:] = ordered[1:] != ordered[:-1]
-    distinct = ordered[first]
-    counts = np.diff(np.append(np.flatnonzero(first), len(ordered)))
-    return distinct, distinct[counts > 1]
+    return ordered[first_two(ordered)]
 
 
 class Bucket:
@@ -119,8 +108,11 @@ class Bucket:
         """A key for each place of a marker: a part that every window has, and its copies have too."""
         raise NotImplementedError
 
-    def candidates(self, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Starts and hashes of the windows that hold one of the repeated markers."""
+    def candidates(self, repeated: np.ndarray) -> np.ndarray:
+        """Starts, in order, of the windows that hold one of the repeated markers."""
+        raise NotImplementedError
+
+    def window_hashes(self, starts: np.ndarray) -> np.ndarray:
         raise NotImplementedError
 
     def result(self, starts: np.ndarray) -> pa.Table:
@@ -133,28 +125,32 @@ def mark_repeats(dealt: DataFrame, total: int, bucket_of: Callable[[pa.Table], B
     ranges = max(1, -(-total // range_bytes))
 
     def first(docs: pa.Table) -> pa.Table:
-        return send(docs["bucket"][0].as_py(), split_repeats(bucket_of(docs).markers())[0], ranges, 1)
-
-    def windows(docs: pa.Table, answers: pa.Table) -> tuple[Bucket, np.ndarray, np.ndarray]:
-        bucket = bucket_of(docs)
-        distinct, repeated = split_repeats(bucket.markers())
-        repeated = np.union1d(repeated, read_answer(answers, 1, distinct, ranges))
-        return bucket, *bucket.candidates(repeated)
+        return send(docs["bucket"][0].as_py(), twice_at_most(bucket_of(docs).markers()), ranges, 1)
 
     def second(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        if not docs.num_rows:
-            return send(0, np.empty(0, np.uint64), ranges, 2)
-        _, _, hashes = windows(docs, answers)
-        return send(docs["bucket"][0].as_py(), split_repeats(hashes)[0], ranges, 2)
+        number, bucket = docs["bucket"][0].as_py(), bucket_of(docs)
+        repeated = np.concatenate([_unpack(x, 1) for x in answers["data"].to_pylist()] or [np.empty(0, np.uint64)])
+        starts = bucket.candidates(np.unique(repeated))
+        breaks = np.flatnonzero(np.diff(starts, prepend=-2, append=2**62) != 1)
+        runs = np.stack([starts[breaks[:-1]], starts[breaks[1:] - 1] + 1], axis=1) if len(starts) else np.empty((0, 2), np.int64)
+        own = _rows(number, [-1 - number], 0, [runs.astype("<i8").tobytes()])
+        return pa.concat_tables([own, send(number, twice_at_most(bucket.window_hashes(starts)), ranges, 2)])
 
     def last(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        bucket, starts, hashes = windows(docs, answers)
-        distinct, repeated = split_repeats(hashes)
-        repeated = np.union1d(repeated, read_answer(answers, 2, distinct, ranges))
-        return bucket.result(starts[contains(repeated, hashes)])
+        bucket = bucket_of(docs)
+        data = dict(zip(answers["range"].to_pylist(), answers["data"].to_pylist(), strict=True))
+        runs = np.frombuffer(data[-1 - docs["bucket"][0].as_py()], "<i8").reshape(-1, 2)
+        starts = np.concatenate([np.arange(a, b) for a, b in runs.tolist()] or [np.empty(0, np.int64)])
+        hashes = bucket.window_hashes(starts)
+        order = np.argsort(hashes)
+        sent = first_two(hashes[order])
+        cuts = _cuts(hashes[order][sent], ranges)
+        bits = [np.unpackbits(np.frombuffer(data[i], np.uint8), count=b - a) for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if a < b]
+        found = np.ones(len(hashes), bool)  # third and later copies are repeats in any case
+        found[sent] = np.concatenate(bits) if bits else False
+        return bucket.result(np.sort(starts[order[found]]))
 
     by_bucket = dealt.groupBy("bucket")
-    markers = answer(by_bucket.applyInArrow(first, SENT))
-    hashes = answer(by_bucket.cogroup(markers.groupBy("bucket")).applyInArrow(second, SENT))
-    answers = markers.unionByName(hashes)
-    return by_bucket.cogroup(answers.groupBy("bucket")).applyInArrow(last, schema)
+    markers = answer(by_bucket.applyInArrow(first, PACKED))
+    windows = answer(by_bucket.cogroup(markers.groupBy("bucket")).applyInArrow(second, PACKED))
+    return by_bucket.cogroup(windows.groupBy("bucket")).applyInArrow(last, schema)

@@ -30,29 +30,33 @@ class _Bytes(Bucket):
         self.ends = np.cumsum([len(x) for x in self.texts])
         self.data = np.frombuffer(b"".join(self.texts), np.uint8)
         self.hashes = SubstringHashes(self.data)
-        grams = self.hashes.windows(self.sample) & MARKER_BITS
-        self.grams = grams
-        self.least = sliding_min(grams, width - self.sample + 1)
-        self.valid = np.ones(len(self.least), bool)
+        self.valid = np.ones(max(0, len(self.data) - width + 1), bool)
         for end in self.ends[:-1].tolist():  # windows that reach into the next document
             self.valid[max(0, end - width + 1) : end] = False
 
+    def _least(self) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of all samples, and the least in each window."""
+        grams = self.hashes.windows(self.sample) & MARKER_BITS
+        return grams, sliding_min(grams, self.width - self.sample + 1)
+
     def markers(self) -> np.ndarray:
-        if not len(self.least):
-            return self.grams[:0]
-        reach = self.width - self.sample
-        padded = np.full(len(self.least) + 2 * reach, ~np.uint64(0))
-        padded[reach : reach + len(self.least)] = np.where(self.valid, ~self.least, ~np.uint64(0))
-        chosen = ~sliding_min(padded, reach + 1) == self.grams  # the least of some window
-        return self.grams[chosen]
-
-    def candidates(self, repeated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if not len(self.least):
-            return np.empty(0, np.int64), self.grams[:0]
-        runs = np.flatnonzero(np.append(True, self.least[1:] != self.least[:-1]))
-        found = np.repeat(contains(repeated, self.least[runs]), np.diff(np.append(runs, len(self.least))))
-        starts = np.flatnonzero(found & self.valid)
-        return starts, self.hashes.between(starts, starts + self.width)
+        grams, least = self._least()
+        if not len(least):
+            return grams[:0]
+        chosen = np.unique(least[np.append(True, least[1:] != least[:-1])])
+        low = grams[grams <= chosen[-1]]
+        return low[contains(chosen, low)]
+
+    def candidates(self, repeated: np.ndarray) -> np.ndarray:
+        _, least = self._least()
+        if not len(least):
+            return np.empty(0, np.int64)
+        runs = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
+        found = np.repeat(contains(repeated, least[runs]), np.diff(np.append(runs, len(least))))
+        return np.flatnonzero(found & self.valid)
+
+    def window_hashes(self, starts: np.ndarray) -> np.ndarray:
+        return self.hashes.between(starts, starts + self.width)
 
     def result(self, starts: np.ndarray) -> pa.Table:
         depth = np.zeros(len(self.data) + 1, np.int32)
@@ -74,7 +78,7 @@ class _Bytes(Bucket):
         return pa.table({"id": self.ids, "n_bytes": pa.array([len(x) for x in self.texts], pa.int64()), "removed": pa.array(spans, of), "kept": pa.array(kept, pa.binary())})
 
 
-def remove_repeated_bytes(docs: DataFrame, width: int = 400, id_column: str = "doc_id", text_column: str = "text", bucket_bytes: int = 2 << 20) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, width: int = 400, id_column: str = "doc_id", text_column: str = "text", bucket_bytes: int = 1 << 19) -> DataFrame:
     """One row per input row: id, n_bytes, removed (spans of byte offsets), kept (the other bytes).
 
     Every byte that a repeated string of `width` bytes covers goes, in all its
