@@ -13,15 +13,11 @@ from pyspark.sql import functions as F
 
 # Integer text: optional spaces, optional sign, digits, optional '.digits',
 # optional spaces. Group 1 is the signed integer part.
-INT_PATTERN = r"^ *([+-]?[0-9]+)(?:\.[0-9]*)? *$"
+INT_PATTERN = r"^ *([+-]?[0-9]+)(?:\.[0-9]*)? *\z"
 
 # Decimal text: optional spaces, optional sign, digits with an optional
 # fraction (or a fraction alone), optional exponent, optional spaces.
-DECIMAL_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
-
-# Date text after trimming: yyyy, yyyy-M or yyyy-M-d, optionally followed by a
-# space or 'T' and anything else.
-DATE_PATTERN = r"(?s)^([0-9]{4})(?:-([0-9]{1,2})(?:-([0-9]{1,2}))?)?(?:[ T].*)?$"
+DECIMAL_PATTERN = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 # Inclusive bounds outside which a host start date is not trusted.
 EARLIEST_TRUSTED_DATE = "1900-01-01"
@@ -71,20 +67,19 @@ def parse_flag(c: Column | str) -> Column:
     return F.when(c == "t", F.lit(True)).when(c == "f", F.lit(False))
 
 
-# The same forms as one anchored test on the untrimmed text (spaces only around it).
-DATE_GATE = r"(?s)^ *[0-9]{4}(?:-[0-9]{1,2}(?:-[0-9]{1,2})?)?(?:[ T].*)?$"
+# The date at the start of a text: yyyy, yyyy-M or yyyy-M-d, then nothing, or a
+# space or 'T' and anything else.
+LEADING_DATE = r"(?s)^ *([0-9]{4}(?:-[0-9]{1,2}(?:-[0-9]{1,2})?)?)(?:[ T].*)?\z"
 
 
 def parse_date(c: Column | str) -> Column:
     """yyyy, yyyy-M or yyyy-M-d (optionally followed by ' ...' or 'T...') as a date.
 
     A missing month or day is taken as 1; a date that does not exist is NULL.
-    One regular-expression test admits exactly these forms (four-digit year,
-    spaces only around them); Spark's own date cast, which reads the same
-    forms, then builds the value and rejects impossible dates.
+    Only the part that is a date is cast, so what follows it doesn't matter.
     """
-    c = _col(c)
-    return F.when(c.rlike(DATE_GATE), c.try_cast("date"))
+    date = F.regexp_extract(_col(c), LEADING_DATE, 1)
+    return F.when(date != "", date.try_cast("date"))
 
 
 def trim_spaces(c: Column | str) -> Column:
@@ -134,8 +129,9 @@ MICRO = 1_000_000
 
 
 def micro_units(c: Column | str) -> Column:
-    """A decimal value in whole millionths, so that sums of them stay exact."""
-    return F.round(_col(c) * MICRO).cast("long")
+    """A decimal value in whole millionths, so that sums of them stay exact; NULL beyond a billion."""
+    c = _col(c)
+    return F.when(F.abs(c) <= 1e9, F.round(c * MICRO).cast("long"))
 
 
 def _floor_div_sql(x: str, y: str) -> str:

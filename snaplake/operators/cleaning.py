@@ -88,6 +88,9 @@ REVIEW_SPEC: list[tuple[str, Parser | None]] = [
 PRICE_MIN = 0.0
 PRICE_MAX = 10_000.0
 
+# What orders copies of a listing that were scraped on the same day.
+LISTING_TIE_BREAK = ["price", "host_id", "neighbourhood_cleansed", "room_type"]
+
 # Columns each cleaning needs in a dump's header.
 REQUIRED_COLUMNS = {
     "listings": [
@@ -104,7 +107,7 @@ REQUIRED_COLUMNS = {
 
 def run_timestamp(at: _dt.datetime | None = None) -> Column:
     """A fixed audit time for one run, so every table of a run carries the same value."""
-    at = at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    at = at or _dt.datetime.now(_dt.timezone.utc)
     return F.lit(at).cast("timestamp")
 
 
@@ -148,9 +151,9 @@ def _listing_candidates(raw: DataFrame) -> DataFrame:
 
 
 def _listing_order() -> list[Column]:
-    # Latest scrape wins; remaining ties go by the raw text, so the survivor is
-    # one whole input row and the choice is repeatable.
-    return [F.col("_scraped").desc_nulls_last()] + text_order([c for c, _ in LISTING_SPEC])
+    # Latest scrape wins. A few narrow columns settle ties, so a query that needs
+    # two columns doesn't read and sort the descriptions.
+    return [F.col("_scraped").desc_nulls_last()] + text_order(LISTING_TIE_BREAK)
 
 
 def listing_reject_reason() -> Column:
@@ -203,9 +206,9 @@ def clean_calendar(raw: DataFrame, ingested_at: Column | None = None) -> DataFra
     df = raw.withColumns({"_listing_id": P.parse_bigint("listing_id"), "_date": P.parse_date("date")})
     df = df.where(F.col("_listing_id").isNotNull() & F.col("_date").isNotNull())
     order = text_order([c for c, _ in CALENDAR_SPEC if c not in ("listing_id", "date")])
-    # One key per listing and day: copies are a multi-unit listing's units, so
-    # no key is hot and the map-side pre-limit is not worth its sort.
-    df = keep_one(df, SCOPE + ["_listing_id", "_date"], order, map_side_limit=False)
+    # A multi-unit listing repeats each day once per unit: the map-side limit
+    # ships one row of them per task.
+    df = keep_one(df, SCOPE + ["_listing_id", "_date"], order)
     parsed = {"listing_id": "_listing_id", "date": "_date"}
     return _typed(df, CALENDAR_SPEC, ingested_at if ingested_at is not None else run_timestamp(), parsed)
 
@@ -215,7 +218,7 @@ def clean_reviews(raw: DataFrame, ingested_at: Column | None = None) -> DataFram
     raw = _with_missing(raw, REVIEW_SPEC)
     df = raw.withColumns({"_id": P.parse_bigint("id"), "_listing_id": P.parse_bigint("listing_id")})
     df = df.where(F.col("_id").isNotNull() & F.col("_listing_id").isNotNull())
-    order = text_order([c for c, _ in REVIEW_SPEC if c != "id"])
+    order = text_order(["listing_id", "date", "reviewer_id"])
     df = keep_one(df, SCOPE + ["_id"], order, map_side_limit=False)
     parsed = {"id": "_id", "listing_id": "_listing_id"}
     return _typed(df, REVIEW_SPEC, ingested_at if ingested_at is not None else run_timestamp(), parsed)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from snaplake.operators import history as H
 from snaplake.plans.models import staged
 from snaplake.runtime import run_folder
+from snaplake.sources.lake import scope_filter
 from snaplake.sources.tables import read_table
 
 # Date of the property history's point-in-time view.
@@ -36,16 +37,26 @@ def scd2_property_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.scd2_history(property_rows(spark, tables_dir))
 
 
+def host_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each host's superhost flag and response and acceptance rates changed over the snapshots."""
+    history = H.host_history(staged(spark, tables_dir)["stg_dim_host"])
+    return history.select(
+        "scd_id", "host_key", "host_id", "host_name", "host_since", "host_location", "host_response_time", "is_superhost",
+        "host_response_rate_pct", "host_acceptance_rate_pct", "host_total_listings_count", "snapshot_date", "valid_from", "valid_to",
+    )
+
+
 def scd2_merge_snapshot(spark: SparkSession, tables_dir: str, since: str = NEWEST_QUARTER_FROM) -> DataFrame:
     """History of the older snapshots, then the newest quarter merged into it.
 
     The existing history and the merged one are written to two new folders;
     the merge reads one and writes the other.
     """
-    rows = property_rows(spark, tables_dir)
+    base = run_folder(spark, "history-merge")
+    # Stored once, for the merge reads them in several branches.
+    rows = _write_version(spark, property_rows(spark, tables_dir), f"{base}/rows")
     older = rows.where(F.col("snapshot_date") < since)
     newest = rows.where(F.col("snapshot_date") >= since)
-    base = run_folder(spark, "history-merge")
     existing = _write_version(spark, H.scd2_history(older), f"{base}/v0")
     return _write_version(spark, H.apply_snapshots(existing, older, newest), f"{base}/v1")
 
@@ -108,13 +119,6 @@ def landing_batches(spark: SparkSession, tables_dir: str) -> list[list[tuple[str
     return [b for b in batches if b]
 
 
-def _scope_filter(scopes: list[tuple[str, str]]):
-    cond = F.lit(False)
-    for city, date in scopes:
-        cond = cond | ((F.col("city_slug") == city) & (F.col("snapshot_date") == date))
-    return cond
-
-
 def rebuild_history_after_late_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History kept correct while snapshots land out of date order.
 
@@ -131,8 +135,8 @@ def rebuild_history_after_late_snapshot(spark: SparkSession, tables_dir: str) ->
     history = spark.createDataFrame([], H.scd2_history(rows_all).schema)
     applied: list[tuple[str, str]] = []
     for i, batch in enumerate(landing_batches(spark, tables_dir)):
-        applied_rows = rows_all.where(_scope_filter(applied)) if applied else None
-        step = H.apply_snapshots(history, applied_rows, rows_all.where(_scope_filter(batch)))
+        applied_rows = rows_all.where(scope_filter(applied)) if applied else None
+        step = H.apply_snapshots(history, applied_rows, rows_all.where(scope_filter(batch)))
         folder = f"{base}/history/v{i:04d}"
         history = _write_version(spark, step, folder)
         spark.createDataFrame([(folder,)], "current string").write.mode("overwrite").json(f"{base}/current")

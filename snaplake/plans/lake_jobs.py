@@ -31,7 +31,7 @@ from snaplake.operators import star as S
 from snaplake.operators.cleaning import CLEANERS, REQUIRED_COLUMNS, run_timestamp
 from snaplake.operators.dedup import SCOPE
 from snaplake.runtime import run_folder
-from snaplake.sources.dumps import land_dumps
+from snaplake.sources.dumps import land_dumps, scan_dumps
 from snaplake.sources.lake import Scope, read_scopes, scope_filter, write_scopes
 from snaplake.sources.tables import read_raw, read_table
 
@@ -42,7 +42,7 @@ GOLD_TABLES = ["dim_date", "dim_host", "dim_location", "dim_property", "fact_lis
 
 
 def _now() -> _dt.datetime:
-    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    return _dt.datetime.now(_dt.timezone.utc)
 
 
 # ---------------------------------------------------------------- bronze
@@ -112,11 +112,11 @@ def bronze_to_silver(
 
 
 def silver_job(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    """Cleans a raw table over all of its scopes into a new lake and returns the silver rows."""
+    """Lands a raw table as dump files in a new lake, cleans the files, and returns the silver rows."""
     root = run_folder(spark, "lake")
-    return bronze_to_silver(
-        table, read_raw(spark, tables_dir, table), read_table(spark, tables_dir, "dump_headers"), root
-    )
+    folder = f"{root}/bronze/{table}"
+    land_dumps(read_raw(spark, tables_dir, table), folder)
+    return bronze_to_silver(table, scan_dumps(spark, folder), read_table(spark, tables_dir, "dump_headers"), root)
 
 
 def bronze_to_silver_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,10 +231,8 @@ def publish(spark: SparkSession, root: str, measured_at=None) -> dict[str, str]:
         ),
     }
     for name, df in tables.items():
-        path = f"{root}/warehouse/{name}"
-        df.write.mode("overwrite").parquet(path)
-        spark.read.parquet(path).createOrReplaceTempView(name)
-        kinds[name] = "table"
+        df.write.mode("overwrite").option("path", f"{root}/warehouse/{name}").saveAsTable(name)
+        kinds[name] = "view" if spark.catalog.getTable(name).isTemporary else "table"
     return kinds
 
 
@@ -311,7 +309,7 @@ def advance_history(spark: SparkSession, root: str, rows: DataFrame, scopes: Seq
     else:
         history = spark.read.parquet(latest)
     out = f"{folder}/v{_now():%Y%m%d%H%M%S%f}"
-    H.apply_snapshots(history, applied, new_rows).write.parquet(out)
+    H.apply_snapshots(history, applied, new_rows, sorted({date for _, date in scopes})).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -385,7 +383,8 @@ def run_incremental(spark: SparkSession, tables_dir: str, root: str, stop_after:
         if stop_after == "silver":
             return L.ledger_state(spark.read.parquet(events_path)).select(*L.STATE_COLUMNS)
         silver_to_gold(spark, root, silver["listings"], silver["calendar"], read_table(spark, tables_dir, "city_catalog"), scopes)
-        done = spark.createDataFrame(scopes, "city_slug string, snapshot_date string")
+        # A scope that gave no listings was skipped and stays pending.
+        done = silver["listings"].select(*SCOPE).distinct().join(spark.createDataFrame(scopes, "city_slug string, snapshot_date string"), SCOPE, "left_semi")
         L.next_events(spark.read.parquet(events_path), done, "processed", _now()).write.mode("append").parquet(events_path)
         if stop_after == "processed":
             return L.ledger_state(spark.read.parquet(events_path)).select(*L.STATE_COLUMNS)

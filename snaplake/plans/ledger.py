@@ -49,7 +49,7 @@ def snapshot_discovery_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     todo = offered.join(done, ["city_slug", "snapshot_date"], "left_anti")
     folder = run_folder(spark, "ledger") + "/events"
     events.write.parquet(folder)
-    at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    at = _dt.datetime.now(_dt.timezone.utc)
     L.next_events(spark.read.parquet(folder), todo, "downloaded", at).write.mode("append").parquet(folder)
     recorded = spark.read.parquet(folder).where("status = 'downloaded'").select("city_slug", "snapshot_date")
     return todo.join(recorded.distinct(), ["city_slug", "snapshot_date"], "left_semi").orderBy("city_slug", "snapshot_date")

@@ -9,7 +9,10 @@ here from small expression helpers that mirror the parsers' documented rules.
 
 from __future__ import annotations
 
-from snaplake.functions.parse import DATE_PATTERN, DECIMAL_PATTERN, INT_PATTERN
+# DuckDB's '$' matches only at the very end of a text.
+INT_PATTERN = r"^ *([+-]?\d+)(?:[.]\d*)? *$"
+DECIMAL_PATTERN = r"^ *[+-]?(?:\d+(?:[.]\d*)?|[.]\d+)(?:[eE][+-]?\d+)? *$"
+DATE_PATTERN = r"(?s)^(\d{4})(?:-(\d\d?)(?:-(\d\d?))?)?(?:[ T].*)?$"
 
 
 def sql_int(c: str, t: str = "INTEGER") -> str:
@@ -107,7 +110,7 @@ listing_candidates AS (
 listing_ranked AS (
     SELECT *, row_number() OVER (
         PARTITION BY city_slug, snapshot_date, _id
-        ORDER BY _scraped DESC NULLS LAST, {_asc(LISTING_TEXT_ORDER)}) AS _rn
+        ORDER BY _scraped DESC NULLS LAST, {_asc(['price', 'host_id', 'neighbourhood_cleansed', 'room_type'])}) AS _rn
     FROM listing_candidates
     WHERE _id IS NOT NULL AND (_price IS NULL OR _price BETWEEN 0 AND 10000)
 ),
@@ -156,7 +159,7 @@ review_candidates AS (
 review_ranked AS (
     SELECT *, row_number() OVER (
         PARTITION BY city_slug, snapshot_date, _id
-        ORDER BY {_asc(['listing_id', 'date', 'reviewer_id', 'reviewer_name', 'comments'])}) AS _rn
+        ORDER BY {_asc(['listing_id', 'date', 'reviewer_id'])}) AS _rn
     FROM review_candidates WHERE _id IS NOT NULL AND _lid IS NOT NULL
 ),
 silver_reviews AS (

@@ -23,11 +23,15 @@ Scope = tuple[str, str]
 
 
 def scope_filter(scopes: Iterable[Scope]):
-    """A predicate on the partition columns selecting the given scopes."""
-    cond = F.lit(False)
-    for city, date in scopes:
-        cond = cond | ((F.col("city_slug") == city) & (F.col("snapshot_date") == date))
-    return cond
+    """A predicate on the partition columns selecting the given scopes.
+
+    Three flat membership tests, however many scopes there are. The first two
+    reach the file scan; the third tells apart pairs that both of them admit.
+    """
+    scopes = sorted(set(scopes))
+    cities, dates = (sorted(set(x)) for x in zip(*scopes)) if scopes else ([], [])
+    pairs = F.concat_ws("/", "city_slug", "snapshot_date").isin([f"{city}/{date}" for city, date in scopes])
+    return F.col("city_slug").isin(cities) & F.col("snapshot_date").isin(dates) & pairs
 
 
 def with_string_scope(schema: StructType) -> StructType:
@@ -36,10 +40,14 @@ def with_string_scope(schema: StructType) -> StructType:
     return StructType(fields + [StructField(c, StringType()) for c in SCOPE])
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def _scopes_with_files(spark: SparkSession, path: str) -> list[Scope]:
+    """The scopes that hold data files, by one listing of the table's folders."""
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    p = jvm.org.apache.hadoop.fs.Path(f"{path}/city_slug=*/snapshot_date=*/[^_.]*")
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p) or []
+    unescape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
+    folders = {tuple(str(x.getPath().getParent()).rsplit("/", 2)[1:]) for x in found}
+    return sorted((unescape(city.partition("=")[2]), unescape(date.partition("=")[2])) for city, date in folders)
 
 
 def _quote(v: str) -> str:
@@ -51,9 +59,11 @@ def clear_scopes(spark: SparkSession, path: str, schema: StructType, scopes: Seq
 
     A temporary external table is declared over the path (dropping it keeps
     the data), and each scope is overwritten with no rows: Spark itself
-    replaces that partition folder, leaving every other scope as it was.
+    replaces that partition folder, leaving every other scope as it was. Scopes
+    without old files, as most are, cost nothing.
     """
-    if not scopes or not _path_exists(spark, path):
+    scopes = [(city, date) for city, date in _scopes_with_files(spark, path) if (city, date) in set(scopes)]
+    if not scopes:
         return
     table = f"snaplake_scopes_{uuid.uuid4().hex}"
     data_cols = [f for f in schema.fields if f.name not in SCOPE]
