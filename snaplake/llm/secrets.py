@@ -34,6 +34,18 @@ def pattern_spans(text: str) -> list[tuple[int, int, int, str]]:
     return sorted(found)
 
 
+class Format:
+    """The automaton of some credentials, and how long and how likely they are."""
+
+    def __init__(self, examples: list[str]):
+        self.rows = table(infer(examples))
+        self.lengths = min(map(len, examples)), max(map(len, examples))
+        self.least = sorted(likelihood(self.rows, x) / len(x) for x in examples)[len(examples) // 50]
+
+    def fits(self, text: str) -> bool:
+        return self.lengths[0] <= len(text) <= self.lengths[1] and likelihood(self.rows, text) / len(text) >= self.least
+
+
 def learn_formats(docs: DataFrame, text_column: str, examples: int) -> tuple[list, list] | None:
     """An automaton for each kind's credentials and one for other long words, from at most `examples` of each."""
 
@@ -53,17 +65,19 @@ def learn_formats(docs: DataFrame, text_column: str, examples: int) -> tuple[lis
     for kind in range(4):
         rows = seen.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(examples)
         samples[kind] = [row.value for row in rows.collect()]
-    formats = [table(infer(samples[kind])) for kind in range(3) if len(samples[kind]) >= 20]
-    return (formats, table(infer(samples[3]))) if formats and len(samples[3]) >= 20 else None
+    formats = [Format(samples[kind]) for kind in range(3) if len(samples[kind]) >= 20]
+    # Credentials without a name are among the other long words, and must not count as usual.
+    usual = [x for x in samples[3] if not any(format_.fits(x) for format_ in formats)]
+    return (formats, table(infer(usual))) if formats and len(usual) >= 20 else None
 
 
 def find_secrets(docs: DataFrame, text_column: str = "text", examples: int = 300, margin: float = 8.0) -> DataFrame:
     """The rows as `record`, with `spans`: kind, start and end (exclusive) in characters.
 
     Kinds are assign (a named value), access (a cloud access key), hex (a long
-    hexadecimal string) and format: a word that is at least e**margin times as
-    likely under a format learnt from the first three as under that of other long
-    words. Formats need 20 examples of both; without them only patterns count.
+    hexadecimal string) and format: a word as long and as likely as the credentials
+    of one of the first three are in their learnt format, and at least e**margin
+    times as likely there as in that of other long words. Formats need 20 examples of both; without them only patterns count.
     Every text is searched whole. NULL and empty texts have no spans.
     """
     learnt = learn_formats(docs, text_column, examples)
@@ -75,7 +89,8 @@ def find_secrets(docs: DataFrame, text_column: str = "text", examples: int = 300
             known = [(a, b) for a, _, b, _ in found]
             for m in CANDIDATE.finditer(text):
                 if not any(a < m.end() and m.start() < b for a, b in known):
-                    if max(likelihood(rows, m[0]) for rows in formats) >= likelihood(usual, m[0]) + margin:
+                    own = [likelihood(x.rows, m[0]) for x in formats if x.fits(m[0])]
+                    if own and max(own) >= likelihood(usual, m[0]) + margin:
                         found.append((m.start(), 3, m.end(), m[0]))
         return [{"kind": KINDS[kind], "start": a, "end": b} for a, kind, b, _ in sorted(found)]
 

@@ -20,16 +20,19 @@ SALTS = 64
 
 
 def fit_budget(counts: dict[int, int], budget: int) -> dict[int, int]:
-    """How many documents of each length to take, so that their words come nearest to the budget from below."""
+    """How many documents of each length to take to fill a budget of words, never beyond it.
+
+    The last few thousand words are filled as well as any choice of lengths can.
+    """
     total = sum(size * count for size, count in counts.items())
     if budget <= 0 or not total:
         return {}
-    longest = max(counts)
-    share = max(0, budget - 2 * longest) / total
+    rest = max(2 * max(counts), 4000)  # words that are left to the table
+    share = max(0, budget - rest) / total
     taken = {size: min(count, int(count * share)) for size, count in counts.items() if size}
     left = budget - sum(size * count for size, count in taken.items())
     for size in sorted(taken, reverse=True):  # down to a rest that the table below can hold
-        more = min(counts[size] - taken[size], max(0, left - 2 * longest) // size)
+        more = min(counts[size] - taken[size], max(0, left - rest) // size)
         taken[size] += more
         left -= more * size
     # Bit s of `reached` is set if some choice of what is still free sums to s.
