@@ -40,16 +40,17 @@ def test_no_python_rows_and_no_cartesian_products(spark, small_dir, fn):
 
 
 def test_dedup_limits_rows_before_the_shuffle(spark, small_dir):
-    # Nearly unique keys (listing ids, calendar days): no map-side sort for a pre-limit.
+    # Listing ids are nearly unique: no map-side sort for a pre-limit.
     assert "WindowGroupLimit" not in plan_of(clean_listings(read_raw(spark, small_dir, "listings")))
-    assert "WindowGroupLimit" not in plan_of(clean_calendar(read_raw(spark, small_dir, "calendar")))
+    # A multi-unit listing repeats each calendar day once per unit.
+    assert "Partial" in plan_of(clean_calendar(read_raw(spark, small_dir, "calendar")))
     # A busy host is reduced per map task before its rows are shuffled.
     assert "Partial" in plan_of(dim_host(clean_listings(read_raw(spark, small_dir, "listings"))))
 
 
 def test_scope_filters_reach_the_raw_scan(spark, small_dir):
     plan = plan_of(lake_jobs.read_snapshot_scope(spark, small_dir))
-    assert "PushedFilters: [Or(" in plan or "PushedFilters: [Or" in plan
+    assert "PushedFilters: [In(city_slug" in plan
 
 
 def test_lake_reads_prune_partitions(spark, small_dir):
