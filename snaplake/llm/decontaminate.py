@@ -24,12 +24,21 @@ def letters_and_digits(text: Column) -> Column:
     return F.split(plain, " ")
 
 
-def _shingles(words: Column, make) -> Column:
+def _run(words: Column, i: Column) -> list[Column]:
+    return [F.get(words, i + k) for k in range(SHINGLE_WORDS)]
+
+
+def _shingles(words: Column) -> Column:
     """Distinct runs of five words; none where there are fewer words."""
-    runs = F.transform(words, lambda word, i: F.when(i < F.size(words) - (SHINGLE_WORDS - 1), make(*[word, *[F.get(words, i + k) for k in range(1, SHINGLE_WORDS)]])))
+    runs = F.transform(words, lambda _, i: F.when(i < F.size(words) - (SHINGLE_WORDS - 1), F.concat_ws(" ", *_run(words, i))))
     return F.array_compact(F.array_distinct(runs))
 
 
+def _hashes(words: Column) -> Column:
+    """The hash of each run of five words. The last four runs are cut short, and so equal no whole one."""
+    return F.transform(words, lambda _, i: F.xxhash64(*_run(words, i)))
+
+
 def find_items(docs: DataFrame, items: DataFrame, containment: float = 0.8, text_column: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """Documents, as their columns in `record`, with `leaks`: item_id and containment of each benchmark item found.
 
@@ -41,24 +50,24 @@ def find_items(docs: DataFrame, items: DataFrame, containment: float = 0.8, text
     """
     spark = docs.sparkSession
     wanted = items.select(F.col(item_id).alias("item_id"), letters_and_digits(F.col(item_text)).alias("words"))
-    wanted = wanted.select("item_id", _shingles(F.col("words"), lambda *w: F.concat_ws(" ", *w)).alias("shingles")).where(F.size("shingles") > 0)
+    wanted = wanted.select("item_id", _shingles(F.col("words")).alias("shingles")).where(F.size("shingles") > 0)
     # Partitions by size double, and so does the sketch.
     largest = F.pow(F.lit(2), F.floor(F.log2(F.size("shingles"))) + 1) - 1
     sketch_size = F.floor(largest * (1 - containment) + 1e-9).cast("int") + 1
-    hashes = F.sort_array(F.transform("shingles", lambda x: F.xxhash64(x)))
+    hashes = F.sort_array(F.transform("shingles", lambda x: F.xxhash64(*_run(F.split(x, " "), F.lit(0)))))
     sketches = wanted.select("item_id", F.explode(F.slice(hashes, F.lit(1), sketch_size)).alias("hash"))
     by_hash = _stored(spark, sketches.groupBy("hash").agg(F.collect_set("item_id").alias("item_ids")), "sketches")
 
     text = F.col(text_column)
     key = F.struct(F.xxhash64(text).alias("hash"), F.length(text).alias("length"))  # copies of a text are one
     hashed = docs.select(key.alias("key"), letters_and_digits(text).alias("words"))
-    probes = hashed.select("key", F.explode(_shingles(F.col("words"), lambda *w: F.xxhash64(F.concat_ws(" ", *w)))).alias("hash"))
+    probes = hashed.select("key", F.explode(_hashes(F.col("words"))).alias("hash"))
     hits = probes.join(by_hash, "hash").select("key", F.explode("item_ids").alias("item_id")).distinct()
     sought = hits.join(wanted, "item_id").groupBy("key").agg(F.collect_list(F.struct("item_id", "shingles")).alias("items"))
     found = _stored(spark, sought, "candidates")
 
     checked = docs.select(key.alias("key"), F.struct("*").alias("record"), letters_and_digits(text).alias("words")).join(found, "key")
-    checked = checked.select("record", "items", _shingles(F.col("words"), lambda *w: F.concat_ws(" ", *w)).alias("own"))
+    checked = checked.select("record", "items", _shingles(F.col("words")).alias("own"))
     share = lambda item: F.size(F.array_intersect(item["shingles"], F.col("own"))) / F.size(item["shingles"])
     leaks = F.transform("items", lambda item: F.struct(item["item_id"].alias("item_id"), share(item).alias("containment")))
     return checked.select("record", F.filter(leaks, lambda x: x["containment"] >= containment).alias("leaks")).where(F.size("leaks") > 0)

@@ -21,15 +21,16 @@ from pyspark.sql import types as T
 from snaplake.runtime import shared_root
 from snaplake.sources.tables import read_table
 
-PATTERN = re.compile(
-    r"(?P<email>[A-Za-z0-9_+-]+(?:\.[A-Za-z0-9_+-]+)*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
-    r"|(?P<phone>\+\d{1,3}[ -]?\(?\d{2,4}\)?[ -]?\d{3}[ -]?\d{3,4}(?!\d))"
+EMAIL = re.compile(r"(?P<email>(?<![A-Za-z0-9_+.-])[A-Za-z0-9_+-]+(?:\.[A-Za-z0-9_+-]+)*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)")
+NUMBER = re.compile(
+    r"(?P<phone>\+\d{1,3}[ -]?\(?\d{2,4}\)?[ -]?\d{3}[ -]?\d{3,4}(?!\d))"
     r"|(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d))"
     r"|(?P<card>(?<![\dA-Za-z])\d{4}(?:[ -]?\d{4}){3}(?![\dA-Za-z]))"
     r"|(?P<ssn>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]))"
-    r"|(?P<her>(?<=\bMrs\. )\w+|(?<=\bMs\. )\w+|(?<=\bFrau )\w+|(?<=\bMme )\w+|(?<=\bSra\. )\w+|(?<=\bг-жа )\w+)"
-    r"|(?P<him>(?<=\bMr\. )\w+|(?<=\bHerr )\w+|(?<=\bM\. )\w+|(?<=\bSr\. )\w+|(?<=\bг-н )\w+)"
 )
+HER, HIM = ("Mrs. ", "Ms. ", "Frau ", "Mme ", "Sra. ", "г-жа "), ("Mr. ", "Herr ", "M. ", "Sr. ", "г-н ")
+NAME = re.compile(rf"\b(?:(?:{'|'.join(map(re.escape, HER))})(?P<her>\w+)|(?:{'|'.join(map(re.escape, HIM))})(?P<him>\w+))")
+DIGIT = re.compile(r"[0-9]")
 #: Letters by script, lower case; a surrogate letter comes from the row of the letter it replaces.
 SCRIPTS = ("abcdefghijklmnopqrstuvwxyz", "абвгдежзийклмнопрстуфхцчшщыэюя", "αβγδεζηθικλμνξοπρστυφχψω")
 #: Endings by which a surname shows gender in some scripts.
@@ -38,7 +39,16 @@ ENTITIES = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.St
 
 
 def find_entities(text: str) -> list[dict]:
-    return [{"kind": m.lastgroup, "value": m[0], "start": m.start(), "end": m.end()} for m in PATTERN.finditer(text)]
+    """Personal data in order; where two overlap, the first counts. A pattern runs only on texts that hold what it needs."""
+    patterns = [EMAIL] if "@" in text else []
+    patterns += [NUMBER] if DIGIT.search(text) else []
+    patterns += [NAME] if any(title in text for title in HER + HIM) else []
+    found, end = [], 0
+    for start, stop, kind in sorted((m.start(m.lastgroup), m.end(m.lastgroup), m.lastgroup) for pattern in patterns for m in pattern.finditer(text)):
+        if start >= end:
+            found.append({"kind": kind, "value": text[start:stop], "start": start, "end": stop})
+            end = stop
+    return found
 
 
 def surrogate(kind: str, value: str, key: str, attempt: int) -> str:
