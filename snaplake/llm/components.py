@@ -14,7 +14,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     moves at most one row per link, and its result is checkpointed, so a lost
     executor costs no earlier pass.
     """
-    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     before = None
     while True:
         both = edges.union(edges.select("b", "a"))
