@@ -12,10 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snaplake.llm.quality_rules import bind
 from snaplake.runtime import run_folder
 from snaplake.sources.tables import read_table
 
 SHINGLE_WORDS = 5
+#: Sketch hashes that a task looks up in a set of its own, a few MB.
+SKETCH_LIMIT = 100_000
 
 
 def letters_and_digits(text: Column) -> Column:
@@ -39,16 +42,8 @@ def _hashes(words: Column) -> Column:
     return F.transform(words, lambda _, i: F.xxhash64(*_run(words, i)))
 
 
-def find_items(docs: DataFrame, items: DataFrame, containment: float = 0.8, text_column: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
-    """Documents, as their columns in `record`, with `leaks`: item_id and containment of each benchmark item found.
-
-    Containment is the share of an item's distinct five-word shingles that the
-    document has, wherever they stand. Case and punctuation don't count. NULL and
-    empty texts, and items of fewer than five words, match nothing. Repeated
-    documents are each reported; repeated items too. Documents without a leak are
-    not returned.
-    """
-    spark = docs.sparkSession
+def _wanted(items: DataFrame, containment: float, item_id: str, item_text: str) -> tuple[DataFrame, DataFrame]:
+    """Items as (item_id, shingles), and their sketches as (hash, item_ids)."""
     wanted = items.select(F.col(item_id).alias("item_id"), letters_and_digits(F.col(item_text)).alias("words"))
     wanted = wanted.select("item_id", _shingles(F.col("words")).alias("shingles")).where(F.size("shingles") > 0)
     # Partitions by size double, and so does the sketch.
@@ -56,36 +51,61 @@ def find_items(docs: DataFrame, items: DataFrame, containment: float = 0.8, text
     sketch_size = F.floor(largest * (1 - containment) + 1e-9).cast("int") + 1
     hashes = F.sort_array(F.transform("shingles", lambda x: F.xxhash64(*_run(F.split(x, " "), F.lit(0)))))
     sketches = wanted.select("item_id", F.explode(F.slice(hashes, F.lit(1), sketch_size)).alias("hash"))
-    by_hash = _stored(spark, sketches.groupBy("hash").agg(F.collect_set("item_id").alias("item_ids")), "sketches")
+    return wanted, _stored(items.sparkSession, sketches.groupBy("hash").agg(F.collect_set("item_id").alias("item_ids")), "sketches")
+
+
+def _probed(docs: DataFrame, sketches: DataFrame, text_column: str) -> DataFrame:
+    """The rows as `record`, with `hits`: the hashes of their runs that may be in a sketch.
+
+    Up to SKETCH_LIMIT hashes are looked up within the row, so that documents
+    without a hit never move. Beyond it all hashes stay for the join to decide.
+    """
+    known = [row.hash for row in sketches.select("hash").limit(SKETCH_LIMIT + 1).collect()]
+    hashes = bind(letters_and_digits(F.col(text_column)), _hashes)
+    hits = F.filter(hashes, lambda x: x.isin(known)) if len(known) <= SKETCH_LIMIT else hashes
+    return docs.select(F.struct("*").alias("record"), F.array_distinct(hits).alias("hits"))
 
-    text = F.col(text_column)
+
+def _confirmed(suspects: DataFrame, wanted: DataFrame, sketches: DataFrame, containment: float, text_column: str) -> DataFrame:
+    """The suspects' `record` with `leaks`, those items of which they contain enough."""
+    text = F.col(f"record.{text_column}")
     key = F.struct(F.xxhash64(text).alias("hash"), F.length(text).alias("length"))  # copies of a text are one
-    hashed = docs.select(key.alias("key"), letters_and_digits(text).alias("words"))
-    probes = hashed.select("key", F.explode(_hashes(F.col("words"))).alias("hash"))
-    hits = probes.join(by_hash, "hash").select("key", F.explode("item_ids").alias("item_id")).distinct()
-    sought = hits.join(wanted, "item_id").groupBy("key").agg(F.collect_list(F.struct("item_id", "shingles")).alias("items"))
-    found = _stored(spark, sought, "candidates")
-
-    checked = docs.select(key.alias("key"), F.struct("*").alias("record"), letters_and_digits(text).alias("words")).join(found, "key")
-    checked = checked.select("record", "items", _shingles(F.col("words")).alias("own"))
+    pairs = suspects.select(key.alias("key"), F.explode("hits").alias("hash")).join(sketches, "hash").select("key", F.explode("item_ids").alias("item_id")).distinct()
+    sought = pairs.join(wanted, "item_id").groupBy("key").agg(F.collect_list(F.struct("item_id", "shingles")).alias("items"))
+    checked = suspects.select(key.alias("key"), "record", letters_and_digits(text).alias("words")).join(sought, "key", "left")
+    checked = checked.select("record", F.coalesce("items", F.array()).alias("items"), _shingles(F.col("words")).alias("own"))
     share = lambda item: F.size(F.array_intersect(item["shingles"], F.col("own"))) / F.size(item["shingles"])
     leaks = F.transform("items", lambda item: F.struct(item["item_id"].alias("item_id"), share(item).alias("containment")))
-    return checked.select("record", F.filter(leaks, lambda x: x["containment"] >= containment).alias("leaks")).where(F.size("leaks") > 0)
+    return checked.select("record", F.filter(leaks, lambda x: x["containment"] >= containment).alias("leaks"))
 
 
 def _stored(spark, frame: DataFrame, purpose: str) -> DataFrame:
-    """Written once and read again, so that Spark knows its size when it picks a join."""
+    """Written once and read again, so that it is computed once and Spark knows its size when it picks a join."""
     folder = run_folder(spark, purpose)
     frame.write.parquet(folder)
     return spark.read.parquet(folder)
 
 
+def find_items(docs: DataFrame, items: DataFrame, containment: float = 0.8, text_column: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
+    """Documents, as their columns in `record`, with `leaks`: item_id and containment of each benchmark item found.
+
+    Containment is the share of an item's distinct five-word shingles that the
+    document has, wherever they stand. Case and punctuation don't count. NULL and
+    empty texts, and items of fewer than five words, match nothing. Repeated
+    documents are each reported; repeated items too. Documents without a leak are
+    not returned.
+    """
+    wanted, sketches = _wanted(items, containment, item_id, item_text)
+    suspects = _stored(docs.sparkSession, _probed(docs, sketches, text_column).where(F.size("hits") > 0), "suspects")
+    return _confirmed(suspects, wanted, sketches, containment, text_column).where(F.size("leaks") > 0)
+
+
 def remove_leaks(docs: DataFrame, items: DataFrame, containment: float = 0.8, text_column: str = "text") -> DataFrame:
     """The documents in which no benchmark item is found, with their own columns."""
-    text = F.col(text_column)
-    leaked = find_items(docs, items, containment, text_column).select(F.col(f"record.{text_column}").alias("leaked"))
-    keys = _stored(docs.sparkSession, leaked.select(F.xxhash64("leaked").alias("leaked_hash"), F.length("leaked").alias("leaked_length")).distinct(), "leaks")
-    return docs.join(keys, (F.xxhash64(text) == F.col("leaked_hash")) & (F.length(text) == F.col("leaked_length")), "left_anti")
+    wanted, sketches = _wanted(items, containment, "item_id", "text")
+    probed = _stored(docs.sparkSession, _probed(docs, sketches, text_column), "probed")
+    cleared = _confirmed(probed.where(F.size("hits") > 0), wanted, sketches, containment, text_column).where(F.size("leaks") == 0)
+    return probed.where(F.size("hits") == 0).select("record.*").union(cleared.select("record.*"))
 
 
 def leaked_documents(spark, tables_dir: str) -> DataFrame:

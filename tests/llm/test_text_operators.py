@@ -120,6 +120,7 @@ def test_leaks_equal_brute_force(spark, docs):
     assert {r.doc_id for r in found} == expected and len(expected) > 5
     clean = decontaminate.remove_leaks(docs, benchmark)
     assert clean.columns == docs.columns and clean.count() == docs.where(~F.coalesce("doc_id", F.lit(-1)).isin(list(expected))).count()
+    assert decontaminate.remove_leaks(docs, benchmark.where("false")).count() == docs.count()
 
 
 def test_shards_are_even_gapless_and_repeatable(docs):
