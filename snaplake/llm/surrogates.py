@@ -51,10 +51,28 @@ def find_entities(text: str) -> list[dict]:
     return found
 
 
+def _roomier(kind: str, value: str, more: int) -> str:
+    """The value's format with so many characters more; only its format goes into a surrogate."""
+    if kind == "email":
+        return "x" * more + value
+    return value + ("0" if value[-1].isdigit() else "x" if value[-1].lower() in SCRIPTS[0] else value[-1].lower()) * more
+
+
 def surrogate(kind: str, value: str, key: str, attempt: int) -> str:
-    """A made-up value of the same kind and format; the same for the same key and attempt."""
+    """A made-up value of the same kind and format; the same for the same key and attempt.
+
+    Formats with few values, such as very short names, can be used up. From the
+    third attempt on, the surrogate is therefore longer each time; addresses then
+    take any number in each place, and in the end the longer form of eight groups.
+    """
+    more = max(0, attempt - 2)
     seed = hashlib.blake2b(f"{attempt}:{kind}:{value}".encode(), key=key.encode()[:64], digest_size=32).digest()
+    value = _roomier(kind, value, more) if more and kind != "ip" else value
     draw = iter(int.from_bytes(hashlib.shake_128(seed).digest(4 * len(value) + 4)[i : i + 4]) for i in range(0, 4 * len(value) + 4, 4))
+    if kind == "ip" and more > 20:
+        return ":".join(seed[i : i + 2].hex() for i in range(0, 16, 2))
+    if kind == "ip" and more:
+        return ".".join(str(part) for part in seed[:4])
     if kind == "ip":
         return ".".join(str(next(draw) % 10 ** len(part) if len(part) < 3 else 100 + next(draw) % 156) for part in value.split("."))
     keep = value.rfind(".") if kind == "email" else value.find(" ") if kind == "phone" and " " in value else -1
@@ -95,12 +113,8 @@ def draw_surrogates(values: DataFrame, key: str) -> DataFrame:
         judged = taken.withColumn("rank", rank).join(real, "surrogate", "left").withColumn("good", (F.col("rank") == 1) & F.col("real").isNull()).checkpoint()
         done = judged.where("good").select("kind", "value", "attempt", "surrogate")
         open_ = judged.where("not good").select("kind", "value", (F.col("attempt") + 1).alias("attempt"))
-        # Formats with few values, such as very short names, may run out; those get a number.
-        short = open_.where("attempt >= 20").select("kind", "value", "attempt", F.concat("value", F.lit("-"), F.abs(F.xxhash64("value", F.lit(key)))).alias("surrogate"))
-        if open_.where("attempt < 20").isEmpty():
-            return done.unionByName(short).drop("attempt")
-        done = done.unionByName(short)
-        open_ = open_.where("attempt < 20")
+        if open_.isEmpty():
+            return done.drop("attempt")
 
 
 def replace_entities(docs: DataFrame, key: str, text_column: str = "text") -> DataFrame:

@@ -186,6 +186,17 @@ def test_surrogates_are_distinct_stable_and_of_the_same_kind(spark):
     assert found[90].clean is None and found[91].clean == ""
 
 
+def test_surrogates_outlast_formats_with_few_values(spark):
+    # Names and addresses made up for the test: every two-letter name, and most addresses of four single digits.
+    names = [("her", a + b) for a in "ABCDEFGHIJKLMNOPQRSTUVWXYZ" for b in "abcdefghijklmnopqrstuvwxyz"]
+    addresses = [("ip", ".".join(f"{i:04}")) for i in range(7000)]
+    made = surrogates.draw_surrogates(spark.createDataFrame(names + addresses, "kind string, value string"), "key").collect()
+    assert len(made) == len({r.surrogate for r in made}) == len(names + addresses)
+    assert not {r.surrogate for r in made} & {value for _, value in names + addresses}
+    assert not [r for r in made if r.surrogate.startswith(f"{r.value}-")]
+    assert all(x["kind"] == "ip" for r in made if r.kind == "ip" for x in surrogates.find_entities(r.surrogate))
+
+
 def test_classifier_agrees_with_held_out_labels(spark, mid_dir):
     scores = quality_classifier.quality_scores(spark, mid_dir)
     labels = spark.read.parquet(f"{mid_dir}/labels.parquet")
