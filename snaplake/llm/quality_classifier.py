@@ -1,8 +1,8 @@
 """Quality classifier trained without labels.
 
 Heuristic labellers look at each document and vote good, bad or nothing. They
-overlap and err. Expectation-maximisation estimates from their agreement how
-often each is right; the posterior of each document then trains a linear scorer
+overlap and err. Expectation-maximisation estimates from their agreement which
+kinds of bad documents there are and how often each labeller sees them; the posterior of each document then trains a linear scorer
 over hashed features, which also judges documents on which all labellers abstain.
 """
 
@@ -53,31 +53,38 @@ def _labellers() -> dict[str, Column]:
     }
 
 
-def estimate_accuracies(patterns: list[tuple[tuple[int, ...], int]], passes: int = 50) -> tuple[list[dict[int, tuple[float, float]]], dict[tuple[int, ...], float]]:
-    """Each labeller's accuracy as {vote: (share among bad, among good documents)}, and each vote pattern's probability of good.
+def estimate_accuracies(patterns: list[tuple[tuple[int, ...], int]], passes: int = 50, false_alarms: float = 0.1) -> tuple[list[list[dict[int, float]]], dict[tuple[int, ...], float]]:
+    """How often each labeller casts each vote, for good documents and then for each kind of bad ones, and each vote pattern's probability of good.
 
-    Labellers can be sharp on one side only, so each vote has its own accuracy.
-    The first guess trusts any vote for bad.
+    Bad documents are of different kinds, and most labellers see only one of them.
+    Within all bad documents their votes therefore depend on each other; within
+    one kind they hardly do. There is one kind for each labeller. Votes alone
+    cannot tell a kind that a single labeller sees from that labeller's false
+    alarms, so at most the share `false_alarms` of what it alone rejects is good.
     """
-    posterior = {votes: 0.1 if BAD in votes else 0.9 for votes, _ in patterns}
-    accuracy: list[dict[int, tuple[float, float]]] = []
+    labellers = range(len(patterns[0][0]) if patterns else 0)
     total = sum(count for _, count in patterns)
+    alone = [sum(count for votes, count in patterns if votes[k] == BAD and votes.count(BAD) == 1) for k in labellers]
+    # Each pattern's shares in good and in each kind of bad. The first guess trusts any vote for bad.
+    shares = {}
+    for votes, _ in patterns:
+        against = votes.count(BAD)
+        shares[votes] = [0.1, *[0.9 / against * (vote == BAD) for vote in votes]] if against else [0.9, *[0.1 / len(votes)] * len(votes)]
+    accuracy: list[list[dict[int, float]]] = []
     for _ in range(passes):
-        good = sum(posterior[votes] * count for votes, count in patterns)
-        accuracy = []
-        for k in range(len(patterns[0][0]) if patterns else 0):
-            shares = {}
-            for vote in (GOOD, BAD, ABSTAIN):
-                cast = [(posterior[votes], count) for votes, count in patterns if votes[k] == vote]
-                of_good = sum(p * count for p, count in cast)
-                of_bad = sum(count for _, count in cast) - of_good
-                shares[vote] = ((of_bad + 1) / (total - good + 3), (of_good + 1) / (good + 3))  # one imagined vote of each
-            accuracy.append(shares)
+        accuracy, sizes = [], []
+        for kind in range(len(labellers) + 1):
+            own = [(votes, shares[votes][kind] * count) for votes, count in patterns]
+            sizes.append(sum(part for _, part in own))
+            # One imagined vote of each.
+            accuracy.append([{vote: (sum(part for votes, part in own if votes[k] == vote) + 1) / (sizes[kind] + 3) for vote in (GOOD, BAD, ABSTAIN)} for k in labellers])
+        for k in labellers:
+            accuracy[0][k][BAD] = min(accuracy[0][k][BAD], false_alarms * (alone[k] + 1) / total)
         for votes, _ in patterns:
-            odds = math.log((good + 1) / (total - good + 1))
-            odds += sum(math.log(shares[vote][1] / shares[vote][0]) for vote, shares in zip(votes, accuracy, strict=True))
-            posterior[votes] = 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
-    return accuracy, posterior
+            logs = [math.log(size + 1) + sum(math.log(of[vote]) for vote, of in zip(votes, row, strict=True)) for size, row in zip(sizes, accuracy, strict=True)]
+            weights = [math.exp(x - max(logs)) for x in logs]
+            shares[votes] = [x / sum(weights) for x in weights]
+    return accuracy, {votes: row[0] for votes, row in shares.items()}
 
 
 def score_quality(docs: DataFrame, text_column: str = "text", training_rows: int = 20_000, hash_bits: int = 16) -> DataFrame:

@@ -203,3 +203,13 @@ def test_classifier_agrees_with_held_out_labels(spark, mid_dir):
     counts = {(r.quality, r.kept): r["count"] for r in scores.join(labels, "doc_id").groupBy("quality", "kept").count().collect()}
     assert counts.get((1, True), 0) >= 0.9 * (counts.get((1, True), 0) + counts.get((1, False), 0))
     assert counts.get((0, False), 0) >= 0.5 * (counts.get((0, True), 0) + counts.get((0, False), 0))
+
+
+def test_classifier_rejects_each_kind_of_junk(spark, mid_dir):
+    scores = quality_classifier.quality_scores(spark, mid_dir).join(spark.read.parquet(f"{mid_dir}/labels.parquet").where("quality = 0"), "doc_id")
+    kinds = {}
+    for r in scores.join(spark.read.parquet(f"{mid_dir}/documents.parquet").select("doc_id", "text"), "doc_id").collect():
+        capitals = sum(c.isupper() for c in r.text) > 0.5 * sum(c.isalpha() for c in r.text)
+        symbols = sum(c in "#*$%&|<>" for c in r.text) > 0.3 * len(r.text.split())
+        kinds.setdefault("capitals" if capitals else "symbols" if symbols else "repeats", []).append(r.kept)
+    assert len(kinds) == 3 and all(kept.count(False) >= 0.8 * len(kept) for kept in kinds.values()), kinds
