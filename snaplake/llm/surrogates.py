@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import unicodedata
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -23,13 +24,32 @@ from snaplake.sources.tables import read_table
 
 EMAIL = re.compile(r"(?P<email>(?<![A-Za-z0-9_+.-])[A-Za-z0-9_+-]+(?:\.[A-Za-z0-9_+-]+)*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)")
 NUMBER = re.compile(
-    r"(?P<phone>\+\d{1,3}[ -]?\(?\d{2,4}\)?[ -]?\d{3}[ -]?\d{3,4}(?!\d))"
-    r"|(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d))"
+    r"(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d))"
     r"|(?P<card>(?<![\dA-Za-z])\d{4}(?:[ -]?\d{4}){3}(?![\dA-Za-z]))"
     r"|(?P<ssn>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]))"
+    r"|(?P<phone>\+\d{1,3}[ -]?\(?\d{2,4}\)?[ -]?\d{3}[ -]?\d{3,4}(?!\d)"
+    r"|(?:\+|(?<![\w.,+-])00)[1-9](?:[ ./()-]{0,3}\d){7,14}(?!\d)"  # any country, grouped in any way
+    r"|(?<![\w.,+-])(?:[18][ -]?)?(?:"
+    r"\(\d{2,5}\)[ -]?\d{2,4}(?:[ -]?\d{2,4}){1,3}"  # (212) 555-0100, 8 (495) 123-45-67
+    r"|\d{3}(?P<us>[ .-])\d{3}(?P=us)\d{4}"  # 212-555-0100
+    r"|0\d(?P<fr>[ .-]?)\d\d(?:(?P=fr)\d\d){3}"  # 01 23 45 67 89
+    r"|0\d{2,4}[ /-]\d{3,4}[ -]?\d{3,5}|0\d{2,4}[ /-]\d\d(?: \d\d){2,3}|0[1-9]\d{8,9}"  # 030 1234567, 020 7946 0958
+    r"|[6-9]\d\d \d{3} \d{3}|[6-9]\d\d(?: \d\d){3}|9\d \d{3} \d\d \d\d"  # 612 345 678
+    r")(?![\w-]|[.,]\d))"
 )
-HER, HIM = ("Mrs. ", "Ms. ", "Frau ", "Mme ", "Sra. ", "г-жа "), ("Mr. ", "Herr ", "M. ", "Sr. ", "г-н ")
-NAME = re.compile(rf"\b(?:(?:{'|'.join(map(re.escape, HER))})(?P<her>\w+)|(?:{'|'.join(map(re.escape, HIM))})(?P<him>\w+))")
+HER = ("Mrs", "Ms", "Miss", "Frau", "Mme", "Madame", "Sra", "Señora", "г-жа", "госпожа", "κα")
+HIM = ("Mr", "Herr", "Herrn", "M.", "Monsieur", "Sr", "Señor", "г-н", "господин", "κ.")
+TITLE = re.compile(rf"(?<!\w)(?:(?P<her>{'|'.join(map(re.escape, HER))})|(?P<him>{'|'.join(map(re.escape, HIM))}))\.?[ \xa0]+(?:(?:Dr|Prof)\.?[ \xa0]+)*")
+#: Signs that belong to the letter before them, as in decomposed accents and Indic vowels.
+MARKS = "".join(c for c in map(chr, range(0x300, 0x11A00)) if unicodedata.category(c)[0] == "M")
+#: A word with inner apostrophes, but without an ending such as 's.
+WORD = re.compile(rf"[^\W\d_][\w{MARKS}]*(?:['’](?!(?:s|S|ll|re|ve|d|m|t)\b)[^\W\d_][\w{MARKS}]*)*")
+#: What may stand between two words of a name: a hyphen, the stop of an initial, small words such as "van der".
+PARTICLES = r"(?:(?:von|vom|zu|zur|van|der|den|de|del|della|di|da|dos|du|la|le|el|al|bin|ben|ibn)[ \xa0]+|d['’]|al-)*"
+LINK = re.compile(rf"(?:-|(?:(?<=\b\w)\.)?[ \xa0]+|(?<=\b\w)\.){PARTICLES}")
+PARTICLE = re.compile(PARTICLES)
+#: Words that end a name even if they are capitalised, as in headlines.
+NO_NAMES = set("and or und oder et ou y e и или και i you he she it we they is was has had will said the a an in on at to of for from with by".split())
 DIGIT = re.compile(r"[0-9]")
 #: Letters by script, lower case; a surrogate letter comes from the row of the letter it replaces.
 SCRIPTS = ("abcdefghijklmnopqrstuvwxyz", "абвгдежзийклмнопрстуфхцчшщыэюя", "αβγδεζηθικλμνξοπρστυφχψω")
@@ -38,15 +58,44 @@ ENDINGS = {("her", 1): "ова", ("him", 1): "ов"}
 ENTITIES = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("value", T.StringType()), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
 
 
+def find_names(text: str) -> list[tuple[int, int, str, str]]:
+    """(start, end, kind, name) of each word of the names that follow a title, wherever in the text it stands.
+
+    A name goes on as long as words are capitalised or of a script without capitals.
+    A word in capitals counts as the same name.
+    """
+    found, kinds = {}, {}
+    plain = lambda word: word.capitalize() if len(word) > 1 and word.isupper() else word
+    for title in TITLE.finditer(text):
+        word = WORD.match(text, PARTICLE.match(text, title.end()).end())
+        if not word or word[0] in NO_NAMES or TITLE.match(text, word.start()):
+            continue
+        while word:
+            name = plain(word[0])
+            found[word.start()] = word.end(), kinds.setdefault(name, title.lastgroup), name
+            link = LINK.match(text, word.end())
+            word = link and WORD.match(text, link.end())
+            if word and (word[0][0].islower() or word[0].lower() in NO_NAMES or TITLE.match(text, word.start())):
+                word = None
+    # Initials and words in small letters are too common to be names without a title.
+    sought = {name for name in kinds if not name[0].islower() and (len(name) > 1 or name.lower() == name.upper())}
+    for word in WORD.finditer(text) if sought else ():
+        name = plain(word[0])
+        if name in sought:
+            found[word.start()] = word.end(), kinds[name], name
+    return [(start, *rest[:2], rest[2]) for start, rest in found.items()]
+
+
 def find_entities(text: str) -> list[dict]:
-    """Personal data in order; where two overlap, the first counts. A pattern runs only on texts that hold what it needs."""
+    """Personal data in order; where two overlap, the first and longest counts. A pattern runs only on texts that hold what it needs."""
     patterns = [EMAIL] if "@" in text else []
     patterns += [NUMBER] if DIGIT.search(text) else []
-    patterns += [NAME] if any(title in text for title in HER + HIM) else []
+    spans = [(m.start(), m.end(), m.lastgroup, m[0]) for pattern in patterns for m in pattern.finditer(text)]
+    spans += find_names(text) if any(title in text for title in HER + HIM) else []
     found, end = [], 0
-    for start, stop, kind in sorted((m.start(m.lastgroup), m.end(m.lastgroup), m.lastgroup) for pattern in patterns for m in pattern.finditer(text)):
+    for start, stop, kind, value in sorted(spans, key=lambda x: (x[0], -x[1])):
         if start >= end:
-            found.append({"kind": kind, "value": text[start:stop], "start": start, "end": stop})
+            found.append({"kind": kind, "value": value, "start": start, "end": stop})
             end = stop
     return found
 
@@ -75,7 +124,9 @@ def surrogate(kind: str, value: str, key: str, attempt: int) -> str:
         return ".".join(str(part) for part in seed[:4])
     if kind == "ip":
         return ".".join(str(next(draw) % 10 ** len(part) if len(part) < 3 else 100 + next(draw) % 156) for part in value.split("."))
-    keep = value.rfind(".") if kind == "email" else value.find(" ") if kind == "phone" and " " in value else -1
+    keep = value.rfind(".") if kind == "email" else -1
+    if kind == "phone":  # the country, or the first digit where it tells the kind of line
+        keep = value.find(" ") if value[0] == "+" and " " in value else len(value) - len(value.lstrip("0")) or value[0] in "6789"
     made, script = [], 0
     for i, char in enumerate(value):
         row = next((n for n, letters in enumerate(SCRIPTS) if char.lower() in letters), 0)
@@ -120,8 +171,9 @@ def draw_surrogates(values: DataFrame, key: str) -> DataFrame:
 def replace_entities(docs: DataFrame, key: str, text_column: str = "text") -> DataFrame:
     """The rows as `record`, with `clean` (the text with surrogates) and `entities` (how many were replaced).
 
-    E-mail and IP addresses, phone, card and social security numbers, and names
-    after a title are found in whole texts. NULL texts stay NULL, empty ones
+    E-mail and IP addresses, phone, card and social security numbers are found in
+    whole texts, and so are names after a title, with all other mentions of their
+    words in the same text. NULL texts stay NULL, empty ones
     empty. Rows equal in every column get the same result. An empty table gives
     an empty one.
     """
@@ -139,7 +191,8 @@ def replace_entities(docs: DataFrame, key: str, text_column: str = "text") -> Da
             for text, entities, pairs in zip(*[batch.column(x).to_pylist() for x in ("text", "entities", "pairs")], strict=True):
                 new, parts, at = {(x["kind"], x["value"]): x["surrogate"] for x in pairs}, [], 0
                 for x in entities:
-                    parts += [text[at : x["start"]], new[x["kind"], x["value"]]]
+                    made_up, own = new[x["kind"], x["value"]], text[x["start"] : x["end"]]
+                    parts += [text[at : x["start"]], made_up.upper() if own != x["value"] and own.isupper() else made_up]
                     at = x["end"]
                 made.append("".join(parts) + text[at:])
             yield pa.RecordBatch.from_arrays([batch.column("record"), pa.array(made, pa.string()), pa.array([len(x) for x in batch.column("entities").to_pylist()], pa.int32())], ["record", "clean", "entities"])

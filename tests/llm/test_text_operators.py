@@ -186,6 +186,27 @@ def test_surrogates_are_distinct_stable_and_of_the_same_kind(spark):
     assert found[90].clean is None and found[91].clean == ""
 
 
+def test_whole_names_and_their_later_mentions_are_found():
+    # People and numbers made up for the test.
+    names = lambda text: [x["value"] for x in surrogates.find_entities(text)]
+    assert names("Mrs. Anna Schmidt left. Schmidt's dog and Anna stayed. SCHMIDT!") == ["Anna", "Schmidt", "Schmidt", "Anna", "Schmidt"]
+    assert names("Mrs. Smith-Jones and Mr. J. van der Berg met. The end.") == ["Smith", "Jones", "J", "Berg"]
+    assert names("Mr. and Mrs. O'Neil, Frau Dr. Weiß") == ["O'Neil", "Weiß"]
+    assert names("write to Mr. Smith, Smith@mail.example.com") == ["Smith", "Smith@mail.example.com"]
+    phones = ["(212) 555-0100", "212-555-0100", "030 1234567", "01 23 45 67 89", "020 7946 0958", "8 (495) 123-45-67", "+49 30 12345678", "+33 1 23 45 67 89", "612 345 678"]
+    for phone in phones:
+        assert names(f"call {phone}, or not") == [phone], phone
+        assert [x["kind"] for x in surrogates.find_entities(surrogates.surrogate("phone", phone, "key", 0))] == ["phone"], phone
+    assert names("on 01-02-2024 12:30, 2024-01-02, 1,234,567.89 or 3.14159265358, 10 000 000") == []
+
+
+def test_later_mentions_get_the_same_surrogate(spark):
+    # A person made up for the test.
+    row = surrogates.replace_entities(spark.createDataFrame([("Mrs. Anna Schmidt left. SCHMIDT and Anna.",)], "text string"), "key").first()
+    words = re.findall(r"\w+", row.clean)
+    assert words[1] == words[6] and words[2].upper() == words[4] and not {"Anna", "Schmidt", "SCHMIDT"} & set(words)
+
+
 def test_surrogates_outlast_formats_with_few_values(spark):
     # Names and addresses made up for the test: every two-letter name, and most addresses of four single digits.
     names = [("her", a + b) for a in "ABCDEFGHIJKLMNOPQRSTUVWXYZ" for b in "abcdefghijklmnopqrstuvwxyz"]
