@@ -2,7 +2,7 @@
 
 Every distinct value gets one surrogate, drawn with a secret key, that keeps its
 format: digits stay digits, letters stay letters of the same script and case,
-names keep their gender. The same person is therefore still the same in all
+given names and surnames with a gender keep it. The same person is therefore still the same in all
 documents. Surrogates that two values share, or that are someone's real value,
 are drawn again until none is left.
 """
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from snaplake.llm.given_names import GIVEN, SYLLABLES, letters_like, script_of
 from snaplake.runtime import shared_root
 from snaplake.sources.tables import read_table
 
@@ -51,10 +52,8 @@ PARTICLE = re.compile(PARTICLES)
 #: Words that end a name even if they are capitalised, as in headlines.
 NO_NAMES = set("and or und oder et ou y e и или και i you he she it we they is was has had will said the a an in on at to of for from with by".split())
 DIGIT = re.compile(r"[0-9]")
-#: Letters by script, lower case; a surrogate letter comes from the row of the letter it replaces.
-SCRIPTS = ("abcdefghijklmnopqrstuvwxyz", "абвгдежзийклмнопрстуфхцчшщыэюя", "αβγδεζηθικλμνξοπρστυφχψω")
-#: Endings by which a surname shows gender in some scripts.
-ENDINGS = {("her", 1): "ова", ("him", 1): "ов"}
+#: Endings by which a surname shows gender; the surrogate has the same.
+ENDINGS = {"her": ("ова", "ева", "ина", "ская", "ая", "ου"), "him": ("ов", "ев", "ин", "ский", "ий", "ος", "ης", "ας")}
 ENTITIES = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("value", T.StringType()), T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
 
 
@@ -70,13 +69,19 @@ def find_names(text: str) -> list[tuple[int, int, str, str]]:
         word = WORD.match(text, PARTICLE.match(text, title.end()).end())
         if not word or word[0] in NO_NAMES or TITLE.match(text, word.start()):
             continue
+        words, surname = [], 0
         while word:
-            name = plain(word[0])
-            found[word.start()] = word.end(), kinds.setdefault(name, title.lastgroup), name
+            words.append(word)
             link = LINK.match(text, word.end())
             word = link and WORD.match(text, link.end())
             if word and (word[0][0].islower() or word[0].lower() in NO_NAMES or TITLE.match(text, word.start())):
                 word = None
+            if word and link[0] != "-":
+                surname = len(words)
+        for i, word in enumerate(words):
+            name = plain(word[0])
+            given = i < surname or name in GIVEN.get((script_of(name[0]), title.lastgroup), ())
+            found[word.start()] = word.end(), kinds.setdefault(name, title.lastgroup + " given" * given), name
     # Initials and words in small letters are too common to be names without a title.
     sought = {name for name in kinds if not name[0].islower() and (len(name) > 1 or name.lower() == name.upper())}
     for word in WORD.finditer(text) if sought else ():
@@ -104,7 +109,16 @@ def _roomier(kind: str, value: str, more: int) -> str:
     """The value's format with so many characters more; only its format goes into a surrogate."""
     if kind == "email":
         return "x" * more + value
-    return value + ("0" if value[-1].isdigit() else "x" if value[-1].lower() in SCRIPTS[0] else value[-1].lower()) * more
+    return value[0] + value[0].lower() * more + value[1:] if value[0].isalpha() else value + "0" * more
+
+
+def _given_name(gender: str, value: str, draw: Iterator[int], more: int) -> str:
+    """A given name of the same gender and script, with so many syllables before it."""
+    script = script_of(value[0])
+    names = GIVEN[script, gender]
+    syllables = SYLLABLES.get(script) or letters_like(value[0])
+    made = "".join(syllables[next(draw) % len(syllables)] for _ in range(more)) + names[next(draw) % len(names)]
+    return made.lower() if value[0].islower() else made.capitalize()
 
 
 def surrogate(kind: str, value: str, key: str, attempt: int) -> str:
@@ -116,8 +130,9 @@ def surrogate(kind: str, value: str, key: str, attempt: int) -> str:
     """
     more = max(0, attempt - 2)
     seed = hashlib.blake2b(f"{attempt}:{kind}:{value}".encode(), key=key.encode()[:64], digest_size=32).digest()
-    value = _roomier(kind, value, more) if more and kind != "ip" else value
-    draw = iter(int.from_bytes(hashlib.shake_128(seed).digest(4 * len(value) + 4)[i : i + 4]) for i in range(0, 4 * len(value) + 4, 4))
+    value = _roomier(kind, value, more) if more else value
+    draws = len(value) + attempt + 1
+    draw = iter(int.from_bytes(hashlib.shake_128(seed).digest(4 * draws)[i : i + 4]) for i in range(0, 4 * draws, 4))
     if kind == "ip" and more > 20:
         return ":".join(seed[i : i + 2].hex() for i in range(0, 16, 2))
     if kind == "ip" and more:
@@ -127,21 +142,25 @@ def surrogate(kind: str, value: str, key: str, attempt: int) -> str:
     keep = value.rfind(".") if kind == "email" else -1
     if kind == "phone":  # the country, or the first digit where it tells the kind of line
         keep = value.find(" ") if value[0] == "+" and " " in value else len(value) - len(value.lstrip("0")) or value[0] in "6789"
-    made, script = [], 0
+    gender, _, given = kind.partition(" ")
+    if given and (script_of(value[0]), gender) in GIVEN:
+        return _given_name(gender, value, draw, attempt)
+    made = []
     for i, char in enumerate(value):
-        row = next((n for n, letters in enumerate(SCRIPTS) if char.lower() in letters), 0)
         if (kind == "email" and i > keep) or (kind == "phone" and i < keep):  # top-level domain and country stay
             made.append(char)
-        elif char.isdigit():
-            made.append(str(next(draw) % 10))
+        elif char.isdecimal():
+            made.append(chr(ord(char) - int(char) + next(draw) % 10))
         elif char.isalpha():
-            script = row
-            letter = SCRIPTS[row][next(draw) % len(SCRIPTS[row])]
+            letters = letters_like(char)
+            letter = letters[next(draw) % len(letters)]
             made.append(letter.upper() if char.isupper() else letter)
-        else:
+        elif char.isalnum():
+            made.append(str(next(draw) % 10))
+        elif unicodedata.category(char)[0] != "M":  # an accent belongs to the letter that went
             made.append(char)
-    ending = ENDINGS.get((kind, script), "")
-    return "".join(made)[: -len(ending) or None] + ending if value.endswith(ending) else "".join(made)
+    ending = next((x for x in ENDINGS.get(kind, ()) if value.endswith(x) and len(value) > len(x)), "")
+    return "".join(made)[: -len(ending) or None] + ending
 
 
 def draw_surrogates(values: DataFrame, key: str) -> DataFrame:

@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from snaplake.llm import block_dedup, decontaminate, format_automata, quality_classifier, quality_rules, secrets, sharding, simhash, source_mix, suffix_dedup, surrogates
+from snaplake.llm.given_names import GIVEN, script_of
 
 SCHEMA = "doc_id long, text string, source string, record string, shard string"  # the last two clash with results
 
@@ -207,6 +208,18 @@ def test_later_mentions_get_the_same_surrogate(spark):
     assert words[1] == words[6] and words[2].upper() == words[4] and not {"Anna", "Schmidt", "SCHMIDT"} & set(words)
 
 
+def test_surrogate_names_keep_gender_and_script():
+    # Names made up for the test.
+    for script, gender, name in [("LATIN", "her", "Ingrid"), ("LATIN", "him", "J"), ("GREEK", "him", "Αλέξης"), ("CYRILLIC", "her", "Юлия"), ("ARABIC", "him", "سعيد"), ("HEBREW", "her", "דינה")]:
+        made = [surrogates.surrogate(f"{gender} given", name, "key", attempt) for attempt in range(9)]
+        assert all(x.lower().endswith(tuple(y.lower() for y in GIVEN[script, gender])) for x in made) and len(set(made)) == 9
+    for name in ("Schmidt", "Παππάς", "გელაშვილი", "Պետրոսյան", "शर्मा", "山田", "김", "สมชาย"):
+        made = surrogates.surrogate("him", name, "key", 0)
+        assert {script_of(x) for x in made} == {script_of(name[0])} and made != name
+    assert surrogates.surrogate("her", "Петрова", "key", 4).endswith("ова")
+    assert [x["kind"] for x in surrogates.find_entities("Mrs. Eva-Lena Berg-Holm and Mr. Holm")] == ["her given", "her given", "her", "her", "her"]
+
+
 def test_surrogates_outlast_formats_with_few_values(spark):
     # Names and addresses made up for the test: every two-letter name, and most addresses of four single digits.
     names = [("her", a + b) for a in "ABCDEFGHIJKLMNOPQRSTUVWXYZ" for b in "abcdefghijklmnopqrstuvwxyz"]
