@@ -8,10 +8,16 @@ which turns the tree into a small automaton with loops.
 from __future__ import annotations
 
 import math
-import string
+import re
+from collections import Counter
+from collections.abc import Iterable
 
-_CLASSES = {**dict.fromkeys(string.digits, "0"), **dict.fromkeys("abcdef", "a"), **dict.fromkeys("ghijklmnopqrstuvwxyz", "z"), **dict.fromkeys("ABCDEF", "A"), **dict.fromkeys("GHIJKLMNOPQRSTUVWXYZ", "Z")}
-_SIZES = {"0": 10, "a": 6, "z": 20, "A": 6, "Z": 20}
+#: Alphabets from narrow to wide: the class of a character is the narrowest one that holds its whole part of the text.
+_ALPHABETS = [(symbol, re.compile(pattern), size) for symbol, pattern, size in (
+    ("0", "[0-9]+", 10), ("w", "[A-Z]?[a-z]+", 26), ("W", "[A-Z]+", 26), ("h", "[0-9a-f]+", 16), ("H", "[0-9A-F]+", 16),
+    ("l", "[0-9a-z]+", 36), ("U", "[0-9A-Z]+", 36), ("b", "[0-9A-Za-z]+", 62), ("c", ".+", 66),
+)]
+_SIZES = {symbol: size for symbol, _, size in _ALPHABETS}
 
 
 class State:
@@ -21,8 +27,18 @@ class State:
         self.next: dict[str, State] = {}
 
 
+def _same(part: str) -> str:
+    return next((symbol for symbol, pattern, _ in _ALPHABETS if pattern.fullmatch(part)), "c") * len(part)
+
+
 def classes(text: str) -> str:
-    return "".join(_CLASSES.get(c, c) for c in text)
+    """The class of each character. Random strings of one format and length share one class string, so few stand for many."""
+    made = []
+    for part in re.split(r"([.=])", text):
+        inner = [_same(x) if x.isalnum() else x for x in re.split(r"([^0-9A-Za-z]+)", part) if x]
+        # Signs between words or numbers are structure; in random characters they are letters like others.
+        made += inner if len(inner) == 1 or all(x[0] in "0wW" or not x[0].isalnum() for x in inner) else ["c" * len(part)]
+    return "".join(made)
 
 
 def _close(hits: int, of: int, hits2: int, of2: int, alpha: float) -> bool:
@@ -61,16 +77,21 @@ def _fold(into: State, tree: State) -> None:
                 into.next[symbol] = tree.next[symbol]
 
 
-def infer(examples: list[str], alpha: float = 0.05) -> State:
+def infer(examples: Iterable[str], alpha: float = 0.05) -> State:
+    return infer_counted(Counter(map(classes, examples)), alpha)
+
+
+def infer_counted(counts: dict[str, int], alpha: float = 0.05) -> State:
+    """The automaton of examples given as class strings and how many have each."""
     root = State()
-    for example in examples:
+    for symbols, count in sorted(counts.items()):
         state = root
-        for symbol in classes(example):
-            state.count += 1
-            state.steps[symbol] = state.steps.get(symbol, 0) + 1
+        for symbol in symbols:
+            state.count += count
+            state.steps[symbol] = state.steps.get(symbol, 0) + count
             state = state.next.setdefault(symbol, State())
-        state.count += 1
-        state.ends += 1
+        state.count += count
+        state.ends += count
     kept, border = [root], [(root, symbol) for symbol in sorted(root.next)]
     while border:
         parent, symbol = border.pop(0)
@@ -105,8 +126,12 @@ def table(root: State) -> list[tuple[float, dict[str, tuple[float, int]]]]:
 
 def likelihood(rows: list, text: str) -> float:
     """Log probability of a text; a step that no example took costs as much as one in a million."""
+    return class_likelihood(rows, classes(text))
+
+
+def class_likelihood(rows: list, symbols: str) -> float:
     at, total = 0, 0.0
-    for symbol in classes(text):
+    for symbol in symbols:
         cost, at = rows[at][1].get(symbol, (-13.8, at))
         total += cost
     return total + rows[at][0]

@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snaplake.llm.format_automata import infer, likelihood, table
+from snaplake.llm.format_automata import class_likelihood, classes, infer_counted, table
 from snaplake.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex", "format")
 ASSIGN = re.compile(r"""((?ai:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-#: What an unlabelled credential may look like; formats decide which of these are.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}(?![A-Za-z0-9+/_=-])")
+#: What an unlabelled credential may be part of: the characters and the least length of named values.
+WORD = re.compile(r"[A-Za-z0-9+/_.=-]{6,}")
+NAME = re.compile(r"(?:[A-Za-z_][A-Za-z0-9_.-]*=)+(?=[^=])")
 SPANS = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
 
 
@@ -34,70 +37,94 @@ def pattern_spans(text: str) -> list[tuple[int, int, int, str]]:
     return sorted(found)
 
 
+def candidates(word: str) -> list[tuple[int, int]]:
+    """(start, end) of what may be a credential in a word: without a leading `name=`, a final stop, and the parts of a link apart."""
+    start = m.end() if (m := NAME.match(word)) else 0
+    cut = r"[^/=]+" if word.startswith("//") else r".+"
+    found = [(m.start(), m.start() + len(m[0].rstrip("."))) for m in re.compile(cut).finditer(word, start)]
+    return [(a, b) for a, b in found if b - a >= 6]
+
+
 class Format:
-    """The automaton of some credentials, and how long and how likely they are."""
+    """The automaton of some credentials, given as class strings with counts, and how likely the least likely one is."""
 
-    def __init__(self, examples: list[str]):
-        self.rows = table(infer(examples))
-        self.lengths = min(map(len, examples)), max(map(len, examples))
-        self.least = sorted(likelihood(self.rows, x) / len(x) for x in examples)[len(examples) // 50]
+    def __init__(self, counts: dict[str, int]):
+        self.rows = table(infer_counted(counts))
+        # A length that no example has costs an end or a few steps more, which the slack allows.
+        self.least = min(class_likelihood(self.rows, x) / len(x) for x in counts) - 0.5
 
-    def fits(self, text: str) -> bool:
-        return self.lengths[0] <= len(text) <= self.lengths[1] and likelihood(self.rows, text) / len(text) >= self.least
+    def likelihood(self, symbols: str) -> float:
+        own = class_likelihood(self.rows, symbols)
+        return own if own / len(symbols) >= self.least else -math.inf
 
 
-def learn_formats(docs: DataFrame, text_column: str, examples: int) -> tuple[list, list] | None:
-    """An automaton for each kind's credentials and one for other long words, from at most `examples` of each."""
+def learn_formats(docs: DataFrame, text_column: str) -> tuple[list[Format], list] | None:
+    """An automaton for each kind's credentials and one for other words, from all distinct ones."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done: set[str] = set()
         for batch in batches:
             rows = set()
             for text in batch.column(0).to_pylist():
                 found = pattern_spans(text or "")
-                rows |= {(kind, value) for _, kind, _, value in found if len(value) >= 16}
-                known = [(a, b) for a, _, b, _ in found]
-                rows |= {(3, m[0]) for m in CANDIDATE.finditer(text or "") if not any(a < m.end() and m.start() < b for a, b in known)}
+                rows |= {(kind, value.rstrip(".")) for _, kind, _, value in found if value.rstrip(".")}
+                for m in WORD.finditer(text or ""):
+                    if m[0] not in done and not any(a < m.end() and m.start() < b for a, _, b, _ in found):
+                        if len(done) < 200_000:
+                            done.add(m[0])
+                        rows |= {(3, m[0][a:b]) for a, b in candidates(m[0])}
             kinds, values = zip(*sorted(rows), strict=True) if rows else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.int32()), pa.array(values, pa.string())], ["kind", "value"])
 
-    seen = docs.select(text_column).mapInArrow(collect, "kind int, value string").distinct()
-    samples = {}
-    for kind in range(4):
-        rows = seen.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(examples)
-        samples[kind] = [row.value for row in rows.collect()]
-    formats = [Format(samples[kind]) for kind in range(3) if len(samples[kind]) >= 20]
-    # Credentials without a name are among the other long words, and must not count as usual.
-    usual = [x for x in samples[3] if not any(format_.fits(x) for format_ in formats)]
-    return (formats, table(infer(usual))) if formats and len(usual) >= 20 else None
-
+    def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            symbols = [classes(value) for value in batch.column("value").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("kind"), pa.array(symbols, pa.string())], ["kind", "symbols"])
 
-def find_secrets(docs: DataFrame, text_column: str = "text", examples: int = 300, margin: float = 8.0) -> DataFrame:
+    seen = docs.select(text_column).mapInArrow(collect, "kind int, value string").distinct()
+    counts: list[dict[str, int]] = [{}, {}, {}, {}]
+    for row in seen.mapInArrow(classify, "kind int, symbols string").groupBy("kind", "symbols").count().collect():
+        counts[row.kind][row.symbols] = row["count"]
+    *own, others = counts
+    # Credentials without a name are among the other words, and must not count as usual.
+    totals = [max(1, sum(of.values())) for of in counts]
+    usual = {x: n for x, n in others.items() if all(of.get(x, 0) / total <= n / totals[3] for of, total in zip(own, totals))}
+    usual["w" * 6] = usual.get("w" * 6, 0) + 1  # there is always an ordinary word
+    formats = [Format(of) for of in own if of]
+    return (formats, table(infer_counted(usual))) if formats else None
+
+
+def find_secrets(docs: DataFrame, text_column: str = "text", margin: float = 8.0) -> DataFrame:
     """The rows as `record`, with `spans`: kind, start and end (exclusive) in characters.
 
     Kinds are assign (a named value), access (a cloud access key), hex (a long
-    hexadecimal string) and format: a word as long and as likely as the credentials
-    of one of the first three are in their learnt format, and at least e**margin
-    times as likely there as in that of other long words. Formats need 20 examples of both; without them only patterns count.
+    hexadecimal string) and format: a word, or part of one, that is about as
+    likely as the credentials of one of the first three in their learnt format, and
+    at least e**margin times as likely there as in that of other words.
     Every text is searched whole. NULL and empty texts have no spans.
     """
-    learnt = learn_formats(docs, text_column, examples)
+    learnt = learn_formats(docs, text_column)
+
+    def accepted(word: str) -> list[tuple[int, int]]:
+        formats, usual = learnt
+        judged = [(a, b, classes(word[a:b])) for a, b in candidates(word)]
+        return [(a, b) for a, b, x in judged if max(of.likelihood(x) for of in formats) >= class_likelihood(usual, x) + margin]
 
-    def scan(text: str) -> list[dict]:
+    def scan(text: str, judge: Callable[[str], list[tuple[int, int]]]) -> list[dict]:
         found = pattern_spans(text)
-        if learnt:
-            formats, usual = learnt
-            known = [(a, b) for a, _, b, _ in found]
-            for m in CANDIDATE.finditer(text):
-                if not any(a < m.end() and m.start() < b for a, b in known):
-                    own = [likelihood(x.rows, m[0]) for x in formats if x.fits(m[0])]
-                    if own and max(own) >= likelihood(usual, m[0]) + margin:
-                        found.append((m.start(), 3, m.end(), m[0]))
+        known = [(a, b) for a, _, b, _ in found]
+        for m in WORD.finditer(text) if learnt else ():
+            for a, b in judge(m[0]):
+                start, end = m.start() + a, m.start() + b
+                if not any(x < end and start < y for x, y in known):
+                    found.append((start, 3, end, text[start:end]))
         return [{"kind": KINDS[kind], "start": a, "end": b} for a, kind, b, _ in sorted(found)]
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
+        judge = lru_cache(1 << 17)(accepted)  # words repeat
         for batch in batches:
-            spans = [scan(text or "") for text in batch.column("searched").to_pylist()]
+            spans = [scan(text or "", judge) for text in batch.column("searched").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("record"), pa.array(spans, of)], ["record", "spans"])
 
     rows = docs.select(F.struct("*").alias("record"), F.col(text_column).alias("searched"))

@@ -168,6 +168,20 @@ def test_patterns_and_learnt_formats_find_secrets(spark):
     assert found[200] == found[201] == [] and [s.kind for s in found[202]] == ["assign", "access"]
 
 
+def test_formats_are_learnt_from_few_and_rare_examples(spark):
+    # Credentials made up for the test.
+    rng = random.Random(4)
+    draw = lambda n: "aZ5" + "".join(rng.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", k=n - 3))
+    words = lambda: " ".join("".join(rng.choices("aeinrstlu", k=rng.randint(3, 12))) for _ in range(20))
+    named = [draw(40) for _ in range(5)] + [draw(9) for _ in range(3)]
+    rows = [(i, f"{words()} token={x} {words()}") for i, x in enumerate(named)]
+    hidden = {100: ("AWS_SECRET_ACCESS_KEY=", draw(40), " "), 101: ("postgres://user:", draw(9), "@host/table "), 102: ("see ", draw(38), ". ")}
+    rows += [(i, "".join(parts) + words()) for i, parts in hidden.items()]
+    found = {r.doc_id: [(r.text[x.start : x.end], x.kind) for x in r.spans] for r in secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).select("record.*", "spans").collect()}
+    assert all(found[i] == [(parts[1], "format")] for i, parts in hidden.items()), found
+    assert all([kind for _, kind in found[i]] == ["assign"] for i in range(len(named))), found
+
+
 def test_automata_prefer_their_own_format():
     rng = random.Random(2)
     rows = format_automata.table(format_automata.infer(["ab-" + "".join(rng.choices("0123456789", k=8)) for _ in range(100)]))
