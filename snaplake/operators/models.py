@@ -156,7 +156,7 @@ LEFT JOIN stg_dim_location l
 
 def _mean_parts(c: str, name: str, micros: bool) -> list[Column]:
     value = P.micro_units(c) if micros else F.col(c).cast("long")
-    return [F.sum(value).alias(f"_{name}_sum"), F.count(c).alias(f"_{name}_n")]
+    return [F.sum(value).alias(f"_{name}_sum"), F.count(value).alias(f"_{name}_n")]
 
 
 def _mean(name: str, digits: int, micros: bool) -> Column:

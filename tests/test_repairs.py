@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from snaplake.functions import parse as P
 from snaplake.operators import history as H
+from snaplake.operators import models
 from snaplake.operators.cleaning import clean_listings, run_timestamp
 from snaplake.operators.discovery import discover_snapshots
 from snaplake.operators.star import dim_date
@@ -114,3 +115,10 @@ def test_host_versions_follow_tracked_columns_over_all_cities(spark):
 def test_a_date_dimension_reads_few_columns(spark, small_dir):
     plan = dim_date(clean_listings(read_raw(spark, small_dir, "listings")))._jdf.queryExecution().optimizedPlan().toString()
     assert "description#" not in plan.split("Relation")[0]
+
+
+def test_means_count_only_what_they_sum(spark):
+    # Scores made up for the test, one of them broken.
+    rows = spark.createDataFrame([(4.0,), (5.0,), (2e9,), (None,)], "score double")
+    parts = rows.agg(*models._mean_parts("score", "score", True))
+    assert parts.select(models._mean("score", 2, True)).first()[0] == 4.5
