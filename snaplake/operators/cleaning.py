@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -138,9 +139,24 @@ def _typed(
     return df.select(*cols)
 
 
+#: Settle what the ranking columns leave open, so that every branch of a plan keeps the same copy.
+SOURCE_ROW = ["_file", "_row"]
+
+
+def _with_source_row(raw: DataFrame) -> DataFrame:
+    """Adds where each row comes from: its Parquet file and position, two narrow columns whatever else is read.
+
+    Rows of other origin, such as CSV, are told apart by a hash of their values.
+    """
+    try:
+        return raw.select("*", F.xxhash64("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    except AnalysisException:
+        return raw.select("*", F.lit(0).alias("_file"), F.xxhash64(*raw.columns).alias("_row"))
+
+
 def _listing_candidates(raw: DataFrame) -> DataFrame:
     """Raw listing rows with the parsed values that filtering and ranking need."""
-    raw = _with_missing(raw, LISTING_SPEC)
+    raw = _with_missing(_with_source_row(raw), LISTING_SPEC)
     return raw.withColumns(
         {
             "_id": P.parse_bigint("id"),
@@ -153,7 +169,7 @@ def _listing_candidates(raw: DataFrame) -> DataFrame:
 def _listing_order() -> list[Column]:
     # Latest scrape wins. A few narrow columns settle ties, so a query that needs
     # two columns doesn't read and sort the descriptions.
-    return [F.col("_scraped").desc_nulls_last()] + text_order(LISTING_TIE_BREAK)
+    return [F.col("_scraped").desc_nulls_last()] + text_order(LISTING_TIE_BREAK + SOURCE_ROW)
 
 
 def listing_reject_reason() -> Column:
@@ -193,7 +209,7 @@ def classify_listing_rows(raw: DataFrame) -> DataFrame:
         .withColumn("reason", F.when(F.col("_rank") > 1, F.lit("duplicate")))
         .drop("_rank")
     )
-    return rejected.unionByName(passing).drop("_id", "_price", "_scraped")
+    return rejected.unionByName(passing).drop("_id", "_price", "_scraped", *SOURCE_ROW)
 
 
 def clean_calendar(raw: DataFrame, ingested_at: Column | None = None) -> DataFrame:
@@ -215,10 +231,10 @@ def clean_calendar(raw: DataFrame, ingested_at: Column | None = None) -> DataFra
 
 def clean_reviews(raw: DataFrame, ingested_at: Column | None = None) -> DataFrame:
     """Silver reviews: one row per review id within each scope; listing id required."""
-    raw = _with_missing(raw, REVIEW_SPEC)
+    raw = _with_missing(_with_source_row(raw), REVIEW_SPEC)
     df = raw.withColumns({"_id": P.parse_bigint("id"), "_listing_id": P.parse_bigint("listing_id")})
     df = df.where(F.col("_id").isNotNull() & F.col("_listing_id").isNotNull())
-    order = text_order(["listing_id", "date", "reviewer_id"])
+    order = text_order(["listing_id", "date", "reviewer_id", *SOURCE_ROW])
     df = keep_one(df, SCOPE + ["_id"], order, map_side_limit=False)
     parsed = {"id": "_id", "listing_id": "_listing_id"}
     return _typed(df, REVIEW_SPEC, ingested_at if ingested_at is not None else run_timestamp(), parsed)

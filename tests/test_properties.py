@@ -43,3 +43,19 @@ def test_many_scopes_at_once_equal_one_at_a_time(spark, small_dir):
     cities = [r[0] for r in S.city_lookup(spark.createDataFrame([(c,) for c, _ in scopes], "city_slug string"), catalog).select("city").collect()]
     expected = together.where(F.col("snapshot_date").isin(*dates) & F.col("city").isin(*cities))
     assert rows_of_spark(separate) == rows_of_spark(expected)
+
+
+def test_every_table_takes_the_same_copy_of_a_listing(spark, tmp_path):
+    # Copies made up for the test: scraped on one day, and alike in all that ranks them.
+    columns = ["city_slug", "snapshot_date", "id", "last_scraped", "price", "property_type", "number_of_reviews"]
+    rows = [("c", "2024-01-01", "1", "2024-01-01", "$5.00", f"Type {i}", str(i)) for i in range(200)]
+    spark.createDataFrame(rows, columns).repartition(5).write.parquet(str(tmp_path / "raw_listings.parquet"))
+    raw = read_raw(spark, str(tmp_path), "listings")
+    seen = set()
+    for frame in (raw, raw.repartition(9), raw.coalesce(1)):
+        silver = clean_listings(frame)
+        prop = S.dim_property(S.reprice(silver, None)).first()
+        seen.add((prop.property_type, silver.select("number_of_reviews").first()[0]))
+    assert len(seen) == 1
+    (kind, reviews), = seen
+    assert kind == f"Type {reviews}"
