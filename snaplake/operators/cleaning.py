@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -143,15 +142,20 @@ def _typed(
 SOURCE_ROW = ["_file", "_row"]
 
 
+def _knows_source_rows(df: DataFrame) -> bool:
+    """Whether Spark can say in which file, and where in it, each row stands."""
+    hidden = df._jdf.queryExecution().analyzed().metadataOutput()
+    return any("row_index" in hidden.apply(i).dataType().simpleString() for i in range(hidden.size()))
+
+
 def _with_source_row(raw: DataFrame) -> DataFrame:
     """Adds where each row comes from: its Parquet file and position, two narrow columns whatever else is read.
 
     Rows of other origin, such as CSV, are told apart by a hash of their values.
     """
-    try:
+    if _knows_source_rows(raw):
         return raw.select("*", F.xxhash64("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    except AnalysisException:
-        return raw.select("*", F.lit(0).alias("_file"), F.xxhash64(*raw.columns).alias("_row"))
+    return raw.select("*", F.lit(0).alias("_file"), F.xxhash64(*raw.columns).alias("_row"))
 
 
 def _listing_candidates(raw: DataFrame) -> DataFrame:
@@ -178,6 +182,11 @@ def listing_reject_reason() -> Column:
     return F.when(F.col("_id").isNull(), F.lit("null_id")).when(~price_ok, F.lit("price_out_of_range"))
 
 
+def with_reject_reason(raw: DataFrame) -> DataFrame:
+    """Raw listing rows with their parsed id as `_id`, and why the cleaning drops them before deduplication."""
+    return _listing_candidates(raw).withColumn("reason", listing_reject_reason())
+
+
 def clean_listings(raw: DataFrame, ingested_at: Column | None = None) -> DataFrame:
     """Silver listings: typed columns, a required id, prices in range, one row per id.
 
@@ -200,7 +209,7 @@ def classify_listing_rows(raw: DataFrame) -> DataFrame:
     failing a filter are labelled without any shuffle; only passing rows are
     ranked, so broken records with no id never pile up in one window.
     """
-    df = _listing_candidates(raw).withColumn("reason", listing_reject_reason())
+    df = with_reject_reason(raw)
     rejected = df.where(F.col("reason").isNotNull())
     w = Window.partitionBy(*SCOPE, "_id").orderBy(*_listing_order())
     passing = (

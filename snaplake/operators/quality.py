@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snaplake.functions import parse as P
+from snaplake.operators import cleaning as C
 from snaplake.operators.dedup import SCOPE
 
 
@@ -159,6 +160,30 @@ def data_tests(models: Mapping[str, DataFrame]) -> DataFrame:
     return _union_all(frames)
 
 
+def listing_references(listings: DataFrame, children: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows of child tables whose listing is missing from the same scope's silver listings, and why.
+
+    Takes raw tables. One grouping by scope and listing brings together how many
+    child rows name the listing, whether the dump has it, and whether a row of it
+    passes the cleaning; so nothing is joined, and a listing with a tenth of all
+    rows is counted before the shuffle. `dropped_listings` are orphans that the dump has.
+    """
+    zero, has_id = F.lit(0).cast("long"), F.col("listing_id").isNotNull()
+    checked = C.with_reject_reason(listings).select(*SCOPE, F.col("_id").alias("listing_id"), (F.col("reason").isNull()).cast("int").alias("state"))
+    rows = checked.where(has_id).select(*SCOPE, "listing_id", "state", *[zero.alias(t) for t in children])
+    for table, child in children.items():
+        own = [(F.lit(1).cast("long") if t == table else zero).alias(t) for t in children]
+        rows = rows.unionByName(child.select(*SCOPE, P.parse_bigint("listing_id").alias("listing_id"), F.lit(None).cast("int").alias("state"), *own).where(has_id))
+    # state: 1 for a silver listing, 0 for one that the cleaning dropped, NULL for one not in the dump.
+    by_listing = rows.groupBy(*SCOPE, "listing_id").agg(F.max("state").alias("state"), *[F.sum(t).alias(t) for t in children])
+    long = by_listing.unpivot([*SCOPE, "listing_id", "state"], list(children), "child_table", "n").where("n > 0")
+    orphan = ~F.coalesce(F.col("state") == 1, F.lit(False))
+    return long.groupBy("child_table", *SCOPE).agg(
+        F.sum("n").alias("child_rows"), F.coalesce(F.sum(F.when(orphan, F.col("n"))), zero).alias("orphan_rows"),
+        F.count_if(orphan).alias("orphan_listings"), F.count_if(F.col("state") == 0).alias("dropped_listings"),
+    )
+
+
 # ---------------------------------------------------------------- headers
 
 
@@ -218,6 +243,13 @@ def missing_required_columns(
     )
 
 
+def missing_columns_by_file(headers: DataFrame, table: str, required: Sequence[str]) -> DataFrame:
+    """One row per landed file of a table with the required columns that its header lacks, none included."""
+    lacking = F.array_except(F.array(*[F.lit(c) for c in sorted(required)]), F.split("header", ","))
+    files = headers.where(F.col("file_name") == f"{table}.csv.gz").dropDuplicates(SCOPE)
+    return files.select(*SCOPE, F.lit(table).alias("table_name"), lacking.alias("missing_columns"), F.size(lacking).alias("missing_count"))
+
+
 # ---------------------------------------------------------------- breaches
 
 

@@ -185,3 +185,8 @@ def parse_percent_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalise_text_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.normalised_texts(read_raw(spark, tables_dir, "listings"))
+
+
+def dq_listing_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar and review rows without a silver listing in their scope, and how many the cleaning made orphans."""
+    return Qy.listing_references(read_raw(spark, tables_dir, "listings"), {t: read_raw(spark, tables_dir, t) for t in ("calendar", "reviews")})

@@ -46,6 +46,11 @@ def host_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def host_as_of(spark: SparkSession, tables_dir: str, at: str = AS_OF_DATE) -> DataFrame:
+    """Every host's attributes as they stood on a date; hosts first seen later are left out."""
+    return H.as_of(host_history(spark, tables_dir), F.lit(at).cast("date"))
+
+
 def scd2_merge_snapshot(spark: SparkSession, tables_dir: str, since: str = NEWEST_QUARTER_FROM) -> DataFrame:
     """History of the older snapshots, then the newest quarter merged into it.
 

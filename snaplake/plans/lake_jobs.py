@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,7 @@ from snaplake.operators import star as S
 from snaplake.operators.cleaning import CLEANERS, REQUIRED_COLUMNS, run_timestamp
 from snaplake.operators.dedup import SCOPE
 from snaplake.runtime import run_folder
-from snaplake.sources.dumps import land_dumps, scan_dumps
+from snaplake.sources.dumps import file_scope, land_dumps, list_dump_files, scan_dumps
 from snaplake.sources.lake import Scope, read_scopes, scope_filter, write_scopes
 from snaplake.sources.tables import read_raw, read_table
 
@@ -78,8 +79,8 @@ def bronze_to_silver(
 ) -> DataFrame:
     """Cleans one bronze table into silver for the given scopes and records quality.
 
-    Before cleaning, each landed file's header is checked: required columns
-    it lacks (read as NULL) and drift against the city's previous snapshot
+    Before cleaning, each landed file's header is checked: the required columns
+    it lacks, if any, and drift against the city's previous snapshot
     are recorded under <root>/quality. Row counts per scope go to <root>/quality/row_counts.
     Returns the silver table read back from the lake.
     """
@@ -91,12 +92,9 @@ def bronze_to_silver(
         bronze = bronze.where(scope_filter(scopes))
     else:
         heads_now = heads
-    missing = Qy.missing_required_columns(spark, heads_now, {table: REQUIRED_COLUMNS[table]})
-    written = write_scopes(missing, f"{root}/quality/missing_columns/{table}", scopes)
-    if written:
-        # A missing column reads as NULL for that file's rows; the gap is
-        # recorded per scope and reported, not treated as fatal.
-        log.warning("%s: required columns missing in %d scope(s), see quality/missing_columns", file_name, len(written))
+    # A column that a file lacks reads as NULL for its rows; each file's gaps are
+    # recorded, complete files included, and are not treated as fatal.
+    write_scopes(Qy.missing_columns_by_file(heads_now, table, REQUIRED_COLUMNS[table]), f"{root}/quality/missing_columns/{table}", scopes)
     drift = Qy.schema_drift(heads)
     if scopes:
         drift = drift.where(scope_filter(scopes))
@@ -111,6 +109,54 @@ def bronze_to_silver(
     return stored
 
 
+def recorded_headers(headers: DataFrame, table: str) -> dict[Scope, list[str]]:
+    """The header of each landed file of a table, as recorded when it landed; one row per file comes to the driver."""
+    files = headers.where(F.col("file_name") == f"{table}.csv.gz").select(*SCOPE, "header").collect()
+    return {(r.city_slug, r.snapshot_date): r.header.split(",") for r in files}
+
+
+def clean_landed_dumps(spark: SparkSession, folder: str, headers: DataFrame, root: str, scopes: Sequence[Scope] | None = None) -> DataFrame:
+    """Turns landed dump files (<folder>/<table>/<scope>/) into silver, and reports what each scope and table gave.
+
+    Files cannot be split while they are CSV, so each is parsed once, into
+    <root>/parsed; cleaning and counting read that. `status` is 'written', or
+    'no file' where a table has no file in a scope that others have landed for.
+    rows_read counts the records of the file, rows_written the silver rows.
+    """
+    run_ts, reports = run_timestamp(), []
+    wanted = headers.select(*SCOPE).distinct()
+    wanted = wanted.where(scope_filter(scopes)) if scopes else wanted
+    for table in TABLES:
+        files = [f for f in list_dump_files(spark, f"{folder}/{table}") if not scopes or file_scope(f) in set(scopes)]
+        landed = sorted({file_scope(f) for f in files})
+        found = spark.createDataFrame(landed, "city_slug string, snapshot_date string").withColumn("status", F.lit("written"))
+        report = wanted.join(found, SCOPE, "left")
+        counts = {"raw_row_count": "rows_read", "clean_row_count": "rows_written"}
+        if files:
+            raw = scan_dumps(spark, folder, files, recorded_headers(headers, table))
+            write_scopes(raw, f"{root}/parsed/{table}", landed)
+            parsed = read_scopes(spark, f"{root}/parsed/{table}", raw.schema, landed)
+            bronze_to_silver(table, parsed, headers, root, landed, run_ts)
+            stored = spark.read.parquet(f"{root}/quality/row_counts/{table}").withColumn("snapshot_date", F.col("snapshot_date").cast("string"))
+            report = report.join(stored.select(*SCOPE, *counts), SCOPE, "left")
+        else:
+            report = report.withColumns({c: F.lit(None).cast("long") for c in counts})
+        status = F.coalesce("status", F.lit("no file")).alias("status")
+        reports.append(report.select(*SCOPE, F.lit(table).alias("table_name"), status, *[F.when(F.col("status").isNotNull(), F.coalesce(c, F.lit(0))).otherwise(0).cast("long").alias(n) for c, n in counts.items()]))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def dq_missing_columns_by_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleans every table into a new lake and returns what it recorded of each file's required columns."""
+    root = run_folder(spark, "lake")
+    headers, records = read_table(spark, tables_dir, "dump_headers"), []
+    for table in TABLES:
+        bronze_to_silver(table, read_raw(spark, tables_dir, table), headers, root)
+        stored = spark.read.parquet(f"{root}/quality/missing_columns/{table}")
+        records.append(stored.select("city_slug", F.col("snapshot_date").cast("string").alias("snapshot_date"), "table_name", "missing_columns", "missing_count"))
+    return reduce(DataFrame.unionByName, records)
+
+
 def silver_job(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     """Lands a raw table as dump files in a new lake, cleans the files, and returns the silver rows."""
     root = run_folder(spark, "lake")
@@ -356,9 +402,12 @@ def pending_scopes(state: DataFrame, headers: DataFrame) -> list[Scope]:
     return sorted((r[0], r[1]) for r in todo.collect())
 
 
-def run_incremental(spark: SparkSession, tables_dir: str, root: str, stop_after: str | None = None) -> DataFrame:
+def run_incremental(spark: SparkSession, tables_dir: str, root: str, stop_after: str | None = None, dumps: str | None = None) -> DataFrame:
     """One incremental run over a lake: transform pending scopes, then record progress.
 
+    With `dumps`, the folder where dump files land, only the files of pending
+    scopes are read; without it the raw tables of `tables_dir` are.
+
     The ledger at <root>/ledger/events starts as a copy of the given events.
     Pending scopes go through silver and gold; then 'processed' is appended.
     Models and the history are rebuilt from all gold (so an older snapshot
@@ -377,9 +426,11 @@ def run_incremental(spark: SparkSession, tables_dir: str, root: str, stop_after:
     scopes = pending_scopes(L.ledger_state(events), headers)
     if scopes:
         ts = run_timestamp()
-        silver = {
-            t: bronze_to_silver(t, read_raw(spark, tables_dir, t), headers, root, scopes, ts) for t in TABLES
-        }
+        if dumps:
+            clean_landed_dumps(spark, dumps, headers, root, scopes)
+            silver = {t: read_scopes(spark, f"{root}/silver/{t}", spark.read.parquet(f"{root}/silver/{t}").schema, scopes) for t in TABLES}
+        else:
+            silver = {t: bronze_to_silver(t, read_raw(spark, tables_dir, t), headers, root, scopes, ts) for t in TABLES}
         if stop_after == "silver":
             return L.ledger_state(spark.read.parquet(events_path)).select(*L.STATE_COLUMNS)
         silver_to_gold(spark, root, silver["listings"], silver["calendar"], read_table(spark, tables_dir, "city_catalog"), scopes)
