@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,7 +34,8 @@ class _Words(Bucket):
         sizes = np.fromiter(map(len, every), np.int64, len(every))
         self.ends = np.cumsum(sizes + 1) - 1
         self.starts = self.ends - sizes
-        self.hashes = SubstringHashes(np.frombuffer(b" ".join(every), np.uint8))
+        self.text = b" ".join(every)
+        self.hashes = SubstringHashes(np.frombuffer(self.text, np.uint8))
         self.offset = np.arange(len(every)) - np.repeat(self.first, counts)
         self.left = np.repeat(counts, counts) - self.offset  # words from here to the document's end
 
@@ -52,7 +54,11 @@ class _Words(Bucket):
         return np.flatnonzero((np.cumsum(near[:-1]) > 0) & (self.left >= self.width))
 
     def window_hashes(self, starts: np.ndarray) -> np.ndarray:
-        return self._hash(starts, self.width)
+        # These decide what goes, so each window's own bytes are hashed. The sums that
+        # find candidates can be made to collide by texts written for it.
+        text, digest = memoryview(self.text), xxhash.xxh3_64_intdigest
+        spans = zip(self.starts[starts].tolist(), self.ends[starts + self.width - 1].tolist(), strict=True)
+        return np.fromiter((digest(text[a:b]) for a, b in spans), np.uint64, len(starts))
 
     def result(self, starts: np.ndarray) -> pa.Table:
         depth = np.zeros(len(self.left) + 1, np.int32)
@@ -89,7 +95,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35, id_column: str =
 
 
 def repeated_passages(spark, tables_dir: str) -> DataFrame:
-    """What deduplication at 35 words removes from each document, with a digest of the rest."""
+    """What deduplication at 35 words removes from each document, with the rest and its digest."""
     found = remove_repeated_passages(read_table(spark, tables_dir, "documents"))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["start"])
-    return found.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+    return found.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"), F.col("kept").alias("text"))

@@ -48,9 +48,30 @@ def _unpack(data: bytes, round_: int) -> np.ndarray:
     return keys.view("<u8").ravel()
 
 
-def _cuts(keys: np.ndarray, ranges: int) -> list[int]:
-    edges = np.array([i * 2**64 // ranges for i in range(1, ranges)], np.uint64)
-    return [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
+#: Odd, so that multiplying by it modulo 2**48 can be undone.
+_SPREAD = 0x9E3779B97F4B
+_GATHER = pow(_SPREAD, -1, 2**48)
+
+
+def _times(markers: np.ndarray, factor: int) -> np.ndarray:
+    return ((markers >> np.uint64(16)) * np.uint64(factor)) << np.uint64(16)
+
+
+def spread(markers: np.ndarray) -> np.ndarray:
+    """Markers are the least hashes of their windows; this deals them evenly over all ranges of keys, one to one."""
+    return _times(markers, _SPREAD)
+
+
+def gather(markers: np.ndarray) -> np.ndarray:
+    """Undoes `spread`."""
+    return _times(markers, _GATHER)
+
+
+def _cuts(keys: np.ndarray, ranges: int) -> tuple[list[int], list[int]]:
+    """Of ascending keys, which ranges have any, and where each of these begins; the last entry is the end."""
+    of = ((keys >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+    begins = np.flatnonzero(np.append(True, of[1:] != of[:-1])) if len(keys) else np.empty(0, np.int64)
+    return of[begins].tolist(), [*begins.tolist(), len(keys)]
 
 
 def _rows(bucket: int, ranges: list[int], round_: int, data: list[bytes]) -> pa.Table:
@@ -61,9 +82,8 @@ def _rows(bucket: int, ranges: list[int], round_: int, data: list[bytes]) -> pa.
 
 def send(bucket: int, keys: np.ndarray, ranges: int, round_: int) -> pa.Table:
     """Ascending keys as one packed row for each range that has any."""
-    cuts = _cuts(keys, ranges)
-    full = [i for i in range(ranges) if cuts[i] < cuts[i + 1]]
-    return _rows(bucket, full, round_, [_pack(keys[cuts[i] : cuts[i + 1]], round_) for i in full])
+    full, cuts = _cuts(keys, ranges)
+    return _rows(bucket, full, round_, [_pack(keys[a:b], round_) for a, b in zip(cuts, cuts[1:], strict=False)])
 
 
 def _answer(sent: pa.Table) -> pa.Table:
@@ -125,12 +145,12 @@ def mark_repeats(dealt: DataFrame, total: int, bucket_of: Callable[[pa.Table], B
     ranges = max(1, -(-total // range_bytes))
 
     def first(docs: pa.Table) -> pa.Table:
-        return send(docs["bucket"][0].as_py(), twice_at_most(bucket_of(docs).markers()), ranges, 1)
+        return send(docs["bucket"][0].as_py(), twice_at_most(spread(bucket_of(docs).markers())), ranges, 1)
 
     def second(docs: pa.Table, answers: pa.Table) -> pa.Table:
         number, bucket = docs["bucket"][0].as_py(), bucket_of(docs)
         repeated = np.concatenate([_unpack(x, 1) for x in answers["data"].to_pylist()] or [np.empty(0, np.uint64)])
-        starts = bucket.candidates(np.unique(repeated))
+        starts = bucket.candidates(np.unique(gather(repeated)))
         breaks = np.flatnonzero(np.diff(starts, prepend=-2, append=2**62) != 1)
         runs = np.stack([starts[breaks[:-1]], starts[breaks[1:] - 1] + 1], axis=1) if len(starts) else np.empty((0, 2), np.int64)
         own = _rows(number, [-1 - number], 0, [runs.astype("<i8").tobytes()])
@@ -144,8 +164,8 @@ def mark_repeats(dealt: DataFrame, total: int, bucket_of: Callable[[pa.Table], B
         hashes = bucket.window_hashes(starts)
         order = np.argsort(hashes)
         sent = first_two(hashes[order])
-        cuts = _cuts(hashes[order][sent], ranges)
-        bits = [np.unpackbits(np.frombuffer(data[i], np.uint8), count=b - a) for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if a < b]
+        full, cuts = _cuts(hashes[order][sent], ranges)
+        bits = [np.unpackbits(np.frombuffer(data[i], np.uint8), count=b - a) for i, a, b in zip(full, cuts, cuts[1:], strict=False)]
         found = np.ones(len(hashes), bool)  # third and later copies are repeats in any case
         found[sent] = np.concatenate(bits) if bits else False
         return bucket.result(np.sort(starts[order[found]]))

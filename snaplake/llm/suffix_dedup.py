@@ -97,7 +97,13 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 400, id_column: str = "d
 
 
 def repeated_bytes(spark, tables_dir: str) -> DataFrame:
-    """What deduplication at 400 bytes removes from each document, with a digest of the rest."""
+    """What deduplication at 400 bytes removes from each document, with the rest and its digest.
+
+    In `text`, a character that a removed string cut in two shows as a replacement character.
+    """
     found = remove_repeated_bytes(read_table(spark, tables_dir, "documents"))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["start"])
-    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
+    return found.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"), text.alias("text")
+    )

@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from snaplake.llm import block_dedup, decontaminate, format_automata, quality_classifier, quality_rules, secrets, sharding, simhash, source_mix, suffix_dedup, surrogates
+from snaplake.llm import block_dedup, decontaminate, exchange, format_automata, quality_classifier, quality_rules, secrets, sharding, simhash, source_mix, suffix_dedup, surrogates
 from snaplake.llm.given_names import GIVEN, script_of
 
 SCHEMA = "doc_id long, text string, source string, record string, shard string"  # the last two clash with results
@@ -60,6 +60,23 @@ def test_repeated_passages_equal_brute_force(docs, bucket_bytes):
     assert Counter(r.kept for r in found) == expected
 
 
+def test_texts_written_to_collide_stay(spark):
+    # Two letters in Thue-Morse order: sums of powers modulo 2**64 take this word and its complement for equal.
+    bits = [bin(i).count("1") % 2 for i in range(2048)]
+    rest = " ".join(f"w{i}" for i in range(34))
+    rows = [(0, "".join("ab"[b] for b in bits) + " " + rest), (1, "".join("ba"[b] for b in bits) + " " + rest)]
+    found = block_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.kept for r in found} == dict(rows)
+
+
+def test_markers_spread_over_all_ranges():
+    low = np.sort(np.random.default_rng(0).integers(0, 2**50, 200_000, dtype=np.uint64) & exchange.MARKER_BITS)
+    dealt = np.sort(exchange.spread(low))
+    assert (np.sort(exchange.gather(dealt)) == low).all()
+    numbers, cuts = exchange._cuts(dealt, 34)
+    assert numbers == list(range(34)) and max(np.diff(cuts)) < 2 * len(low) / 34
+
+
 def test_repeat_words_equal_brute_force(docs):
     def count(text):
         w = (text or "").split()
