@@ -36,8 +36,12 @@ def source_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def sharding(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Puts the documents into random order over eight shards."""
-    return shard(docs).select("record.*", "shard", "slot")
+    """Puts the documents into random order over eight shards.
+
+    A column of the documents that is itself named shard or slot becomes document_shard or document_slot.
+    """
+    own = [F.col(f"record.`{c}`").alias(f"document_{c}" if c.lower() in ("shard", "slot") else c) for c in docs.columns]
+    return shard(docs).select(*own, "shard", "slot")
 
 
 STAGES = [
