@@ -13,6 +13,7 @@ import hashlib
 import re
 import unicodedata
 from collections.abc import Iterator
+from secrets import token_hex
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -23,6 +24,8 @@ from snaplake.llm.given_names import GIVEN, SYLLABLES, letters_like, script_of
 from snaplake.runtime import shared_root
 from snaplake.sources.tables import read_table
 
+#: The session setting that holds the secret key of surrogates.
+KEY_CONF = "spark.snaplake.surrogates.key"
 EMAIL = re.compile(r"(?P<email>(?<![A-Za-z0-9_+.-])[A-Za-z0-9_+-]+(?:\.[A-Za-z0-9_+-]+)*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)")
 NUMBER = re.compile(
     r"(?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d))"
@@ -230,6 +233,10 @@ def replace_entities(docs: DataFrame, key: str, text_column: str = "text") -> Da
 
 
 def pseudonymised_documents(spark, tables_dir: str) -> DataFrame:
-    """Each document's text with surrogates for personal data, and how many were put in."""
+    """Each document's text with surrogates for personal data, and how many were put in.
+
+    The key comes from the session's setting KEY_CONF, so that releases can share
+    their surrogates. Where it is unset, each run draws a key of its own.
+    """
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return replace_entities(docs, key="corpus-release").select("record.doc_id", F.col("clean").alias("text"), "entities")
+    return replace_entities(docs, key=spark.conf.get(KEY_CONF, None) or token_hex(32)).select("record.doc_id", F.col("clean").alias("text"), "entities")

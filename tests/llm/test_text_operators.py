@@ -132,8 +132,9 @@ def test_leaks_equal_brute_force(spark, docs):
     texts = _texts()
     items = [(1, " ".join(texts[41].split()[70:90])), (2, " ".join(texts[54].split()[5:40]).upper()), (3, "not anywhere in these texts at all"), (4, "one"), (5, None), (1, texts[3])]
     benchmark = spark.createDataFrame(items, "item_id int, text string")
-    cut = lambda text: [" ".join(w[i : i + 5]) for w in [re.sub(r"[\W_]+", " ", (text or "").lower()).split()] for i in range(len(w) - 4)]
-    expected = {r.doc_id for r in docs.collect() for _, item in items if (s := set(cut(item))) and len(s & set(cut(r.text))) >= 0.8 * len(s)}
+    plain = lambda text: re.sub(r"[\W_]+", " ", (text or "").lower()).split()
+    cut = lambda text, n: {" ".join(w[i : i + n]) for w in [plain(text)] for i in range(len(w) - n + 1)}
+    expected = {r.doc_id for r in docs.collect() for _, item in items if (n := min(5, len(plain(item)))) and len(cut(item, n) & cut(r.text, n)) >= 0.8 * len(cut(item, n))}
     found = decontaminate.find_items(docs, benchmark).select("record.doc_id").collect()
     assert {r.doc_id for r in found} == expected and len(expected) > 5
     clean = decontaminate.remove_leaks(docs, benchmark)
@@ -141,6 +142,21 @@ def test_leaks_equal_brute_force(spark, docs):
     assert decontaminate.remove_leaks(docs, benchmark.where("false")).count() == docs.count()
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    texts = {1: "He said: Blue-whale songs!", 2: "blue songs of a whale", 3: "他说今天天气很好，我们去公园。", 4: "今天的天气也很好", 5: "ราคาสินค้าวันนี้", 6: "whale", 7: None, 8: "..."}
+    benchmark = spark.createDataFrame([("two", "blue whale"), ("zh", "今天天气很好我们去"), ("none", "?!"), ("th", "สินค้า")], "item_id string, text string")
+    found = decontaminate.find_items(spark.createDataFrame(list(texts.items()), "doc_id int, text string"), benchmark)
+    assert {(r.record.doc_id, leak.item_id) for r in found.collect() for leak in r.leaks} == {(1, "two"), (3, "zh"), (5, "th")}
+
+
+def test_full_filter_loses_no_leak(spark, docs, monkeypatch):
+    benchmark = docs.where("doc_id < 40").select(F.col("doc_id").alias("item_id"), "text")
+    own = lambda: {(r.record.doc_id, x.item_id) for r in decontaminate.find_items(docs, benchmark).collect() for x in r.leaks}
+    expected = own()
+    monkeypatch.setattr(decontaminate, "FILTER_WORDS", 4)
+    assert own() == expected and len(expected) >= 40
+
+
 def test_shards_are_even_gapless_and_repeatable(docs):
     rows = sharding.shard(docs, shards=4, bucket_bytes=2000).select("record.doc_id", "shard", "slot").collect()
     sizes = Counter(r.shard for r in rows)
@@ -151,6 +167,15 @@ def test_shards_are_even_gapless_and_repeatable(docs):
     assert sharding.shard(docs.where("false")).isEmpty()
 
 
+def test_many_buckets_and_map_columns_shard_too(spark, docs, monkeypatch):
+    monkeypatch.setattr(sharding, "GROUP_BUCKETS", 3)
+    tagged = docs.withColumn("tags", F.when(F.col("doc_id") > 5, F.create_map(F.lit("n"), F.col("doc_id"))))
+    rows = sharding.shard(tagged, shards=3, bucket_bytes=3000).collect()
+    assert len({(r.shard, r.slot) for r in rows}) == len(rows) == docs.count()
+    assert max(r.slot for r in rows) == -(-len(rows) // 3) - 1
+    assert all(r.record.tags == ({"n": r.record.doc_id} if (r.record.doc_id or 0) > 5 else None) for r in rows)
+
+
 def test_mix_meets_targets(docs):
     rows = source_mix.mix(docs).select("record.source", "size", "source_size", "target", "copies").collect()
     assert len(rows) == docs.count() and max(r.copies for r in rows) <= 2
@@ -278,3 +303,15 @@ def test_classifier_rejects_each_kind_of_junk(spark, mid_dir):
         symbols = sum(c in "#*$%&|<>" for c in r.text) > 0.3 * len(r.text.split())
         kinds.setdefault("capitals" if capitals else "symbols" if symbols else "repeats", []).append(r.kept)
     assert len(kinds) == 3 and all(kept.count(False) >= 0.8 * len(kept) for kept in kinds.values()), kinds
+
+
+def test_surrogate_key_is_set_by_the_session_or_drawn(spark, tmp_path):
+    # Made up for the test.
+    spark.createDataFrame([(1, "Write to anna.schmidt@example.org today.")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    own = lambda: surrogates.pseudonymised_documents(spark, str(tmp_path)).first().text
+    assert own() != own()
+    spark.conf.set(surrogates.KEY_CONF, "made-up key")
+    try:
+        assert own() == own()
+    finally:
+        spark.conf.unset(surrogates.KEY_CONF)
