@@ -250,6 +250,38 @@ def missing_columns_by_file(headers: DataFrame, table: str, required: Sequence[s
     return files.select(*SCOPE, F.lit(table).alias("table_name"), lacking.alias("missing_columns"), F.size(lacking).alias("missing_count"))
 
 
+# ---------------------------------------------------------------- publication
+
+
+def judge_snapshots(landed: DataFrame, earlier: DataFrame | None = None, max_drop_rate: float = 0.05, min_share: float = 0.5) -> DataFrame:
+    """Per snapshot, its silver rows and the reasons that speak against publishing it, none for a good one.
+
+    `landed` has a row for each snapshot with raw_rows, silver_rows and lacks_column.
+    A snapshot must not lack a required column, drop more than `max_drop_rate` of
+    its rows, or have less than `min_share` of the listings of the city's latest
+    published one before it. `earlier` holds results of earlier calls, which stand.
+    """
+    dropped = (F.col("raw_rows") - F.col("silver_rows")) / F.col("raw_rows") > max_drop_rate
+    own = F.array_compact(F.array(F.when(dropped, "drop rate"), F.when(F.col("lacks_column"), "missing column")))
+    rows = landed.select(*SCOPE, "silver_rows", own.alias("reasons"), F.lit(False).alias("stands"))
+    if earlier is not None:
+        known = earlier.select(*SCOPE, "silver_rows", "reasons", F.lit(True).alias("stands"))
+        rows = rows.join(known, SCOPE, "left_anti").unionByName(known)
+
+    # Each verdict depends on those before it, so a city's few snapshots are folded in order.
+    def fold(state: Column, x: Column) -> Column:
+        few = ~x["stands"] & F.coalesce(x["silver_rows"] < min_share * state["published_rows"], F.lit(False))
+        reasons = F.concat(x["reasons"], F.when(few, F.array(F.lit("too few listings"))).otherwise(F.array().cast("array<string>")))
+        verdict = F.struct(x["snapshot_date"].alias("snapshot_date"), x["silver_rows"].alias("silver_rows"), reasons.alias("reasons"))
+        published = F.when(F.size(reasons) == 0, x["silver_rows"]).otherwise(state["published_rows"])
+        return F.struct(published.alias("published_rows"), F.concat(state["verdicts"], F.array(verdict)).alias("verdicts"))
+
+    start = F.expr("named_struct('published_rows', CAST(NULL AS BIGINT), 'verdicts', CAST(array() AS array<struct<snapshot_date: string, silver_rows: bigint, reasons: array<string>>>))")
+    in_order = F.sort_array(F.collect_list(F.struct("snapshot_date", "silver_rows", "reasons", "stands")))
+    cities = rows.groupBy("city_slug").agg(in_order.alias("snapshots"))
+    return cities.select("city_slug", F.inline(F.aggregate("snapshots", start, fold)["verdicts"]))
+
+
 # ---------------------------------------------------------------- breaches
 
 

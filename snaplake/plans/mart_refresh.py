@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from snaplake.operators import ledger as L
 from snaplake.operators import models as M
+from snaplake.operators import star as S
 from snaplake.operators.cleaning import run_timestamp
 from snaplake.operators.dedup import SCOPE
 from snaplake.plans.snapshot_reload import load_snapshots
@@ -27,8 +28,9 @@ def refresh_marts(tables: VersionedTables, scopes: Sequence[Scope]) -> None:
     if gold["fact_listings"] is None:
         return
     # A dimension can be empty where no listing of these scopes names a host, a place or a date.
-    stored = {name: tables.read(f"gold_{name}", SCOPE) for name, rows in gold.items() if rows is None}
-    gold = {name: rows if rows is not None else stored[name].where("false") for name, rows in gold.items()}
+    cities = tables.spark.createDataFrame([], "city_slug string, city_name string, country string")
+    empty = S.build_star(tables.read("silver_listings", SCOPE).where("false"), None, cities)
+    gold = {name: rows if rows is not None else empty[name] for name, rows in gold.items()}
     # The marts group by the city's name; with its slug in front they stay apart by scope.
     fact = gold["fact_listings"].withColumn("city", F.concat_ws("/", "city_slug", "city"))
     staged = M.staging_models({**gold, "fact_listings": fact})
