@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,6 +62,62 @@ def booking_pickup(calendar: DataFrame) -> DataFrame:
     return found.where("days_compared > 0")
 
 
+# ---------------------------------------------------------------- price index
+
+
+def price_index(medians: DataFrame, scopes: DataFrame) -> DataFrame:
+    """Per scope, how prices moved since the city's previous scope, over listings priced in both, and the chained index.
+
+    `medians` has a price for each scope and listing, `scopes` a row for each scope
+    with a calendar. The change is a geometric mean, in which each listing weighs
+    the same. A city starts at 100; where no listing matches, the index stays.
+    """
+    by_city = Window.partitionBy("city_slug").orderBy("snapshot_date")
+    scopes = scopes.withColumn("previous_snapshot_date", F.lag("snapshot_date").over(by_city))
+    before = F.lag(F.struct("snapshot_date", "price")).over(Window.partitionBy("city_slug", "listing_id").orderBy("snapshot_date"))
+    both = medians.where("price > 0").withColumn("before", before).select(*SCOPE, F.col("before.snapshot_date").alias("previous_snapshot_date"), F.ln(F.col("price") / F.col("before.price")).alias("moved"))
+    moves = both.groupBy(*SCOPE, "previous_snapshot_date").agg(F.count("*").alias("matched"), F.exp(F.avg("moved")).alias("price_change"))
+    found = scopes.join(moves, [*SCOPE, "previous_snapshot_date"], "left")
+    chained = F.product(F.coalesce("price_change", F.lit(1.0))).over(by_city)
+    return found.select(*SCOPE, "previous_snapshot_date", F.coalesce("matched", F.lit(0)).cast("long").alias("matched_listings"), "price_change", (100 * chained).alias("price_index"))
+
+
+# ---------------------------------------------------------------- expected price
+
+#: What narrows down which listings are alike, from the widest group to the narrowest.
+LIKENESS = ["city_slug", "room_type", "accommodates", "neighbourhood"]
+
+
+def expected_prices(listings: DataFrame, prior: float = 15.0) -> DataFrame:
+    """The rows with `expected_price`: what other listings with the same attributes cost.
+
+    Groups of like listings, each within the one before, give geometric means. The
+    mean of a group counts as much as it has prices, that of the wider group as
+    `prior` more. A listing's own prices of all snapshots are taken out of every
+    group, so it is never judged by itself. NULL attributes form groups too.
+    `listings` is read once for each group, so it should be a stored table.
+    """
+    known = F.when(F.col("price") > 0, F.ln("price"))
+    rows = listings.withColumn("_log", known)
+    # A listing has one row for each snapshot at most.
+    own = F.collect_list(F.struct(*LIKENESS[1:], "_log")).over(Window.partitionBy("city_slug", "listing_id"))
+    found, estimate = rows.withColumn("_own", own), F.lit(None).cast("double")
+    for depth in range(1, len(LIKENESS) + 1):
+        keys = LIKENESS[:depth]
+        groups = rows.where("_log IS NOT NULL").groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.sum("_log").alias("_sum"), F.count("*").alias("_count"))
+        same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+        found = found.join(groups, same, "left").drop(*[f"_{k}" for k in keys])
+        alike = lambda x: reduce(lambda a, b: a & b, [x[k].eqNullSafe(F.col(k)) for k in keys[1:]], x["_log"].isNotNull())
+        mine = F.transform(F.filter("_own", alike), lambda x: x["_log"])
+        others = F.coalesce("_count", F.lit(0)) - F.size(mine)
+        total = F.col("_sum") - F.aggregate(mine, F.lit(0.0), lambda a, x: a + x)
+        wider = F.lit(prior) if depth > 1 else F.lit(0.0)
+        level = F.when(others > 0, (total + wider * F.coalesce(estimate, F.lit(0.0))) / (others + wider)).otherwise(estimate)
+        found = found.withColumn("_estimate", level).drop("_sum", "_count")
+        estimate = F.col("_estimate")
+    return found.withColumn("expected_price", F.exp("_estimate")).drop("_own", "_log", "_estimate")
+
+
 # ---------------------------------------------------------------- amenities
 
 

@@ -28,6 +28,21 @@ FROM (
     FROM silver_reviews WINDOW w AS (PARTITION BY city_slug, id)
 ) WHERE snapshot_date = last_snapshot""")
 
+LIKE_FOR_LIKE_PRICE_INDEX_SQL = with_ctes(
+    """
+SELECT s.city_slug, s.snapshot_date, s.previous_snapshot_date, coalesce(m.matched, 0) AS matched_listings, m.price_change,
+    100 * exp(sum(coalesce(ln(m.price_change), 0)) OVER (PARTITION BY s.city_slug ORDER BY s.snapshot_date)) AS price_index
+FROM ordered_scopes s LEFT JOIN moves m USING (city_slug, snapshot_date)""",
+    extra="""
+ordered_scopes AS (SELECT *, lag(snapshot_date) OVER (PARTITION BY city_slug ORDER BY snapshot_date) AS previous_snapshot_date FROM calendar_scopes),
+moves AS (
+    SELECT n.city_slug, n.snapshot_date, count(*) AS matched, exp(avg(ln(n.price / p.price))) AS price_change
+    FROM ordered_scopes s JOIN calendar_medians n USING (city_slug, snapshot_date)
+    JOIN calendar_medians p ON p.city_slug = n.city_slug AND p.snapshot_date = s.previous_snapshot_date AND p.listing_id = n.listing_id
+    WHERE n.price > 0 AND p.price > 0 GROUP BY ALL
+)""",
+)
+
 _SEEN = """
 seen AS (SELECT DISTINCT city_slug, year(snapshot_date::DATE) || '-Q' || quarter(snapshot_date::DATE) AS quarter, id FROM silver_listings),
 sizes AS (SELECT city_slug, quarter, count(*) AS listings FROM seen GROUP BY ALL)"""

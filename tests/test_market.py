@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from tests.test_rules import calendar, listings
     [
         (market.calendar_booking_pickup, R.CALENDAR_BOOKING_PICKUP_SQL), (market.fact_reviews, R.FACT_REVIEWS_SQL),
         (market.listing_retention, R.LISTING_RETENTION_SQL), (checks.dq_listing_references, R.DQ_LISTING_REFERENCES_SQL),
+        (market.like_for_like_price_index, R.LIKE_FOR_LIKE_PRICE_INDEX_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )
@@ -41,6 +44,38 @@ def test_pickup_follows_the_units_of_a_listing(spark):
         assert [(r.listing_id, r.snapshot_date, r.previous_snapshot_date, r.days_compared, r.newly_taken, r.reopened) for r in found] == [(7, "2024-04-01", "2024-01-01", 4, 2, 1)]
 
 
+def test_price_index_compares_the_same_listings(spark):
+    prices = {"2024-01-01": {1: 100.0, 2: 50.0, 3: 0.0}, "2024-04-01": {1: 200.0, 2: 25.0, 9: 900.0}, "2024-07-01": {8: 10.0}, "2024-10-01": {8: 12.0, 1: 999.0}}
+    for factor in (1, 7):
+        medians = spark.createDataFrame([("c", s, i, p * factor) for s, own in prices.items() for i, p in own.items()], "city_slug string, snapshot_date string, listing_id long, price double")
+        found = K.price_index(medians, medians.select("city_slug", "snapshot_date").distinct()).orderBy("snapshot_date").collect()
+        assert [r.matched_listings for r in found] == [0, 2, 0, 1] and found[0].previous_snapshot_date is None
+        assert [r.price_change and round(r.price_change, 9) for r in found] == [None, 1.0, None, 1.2]
+        assert [round(r.price_index, 9) for r in found] == [100.0, 100.0, 100.0, 120.0]
+
+
+def test_expected_price_comes_from_other_listings(spark):
+    rng = random.Random(5)
+    kinds = [(rng.choice(["home", "room", None]), rng.choice([1, 2, None]), rng.choice("xyz")) for _ in range(30)]
+    rows = [("c", s, i, rng.choice([None, 0.0, 20.0, 45.0, 300.0]), *kind) for i, kind in enumerate(kinds) for s in ("2024-01-01", "2024-04-01")]
+    rows += [("alone", "2024-01-01", 1, 80.0, "home", 2, "x"), ("alone", "2024-04-01", 1, 90.0, "home", 2, "x")]
+
+    def brute(row):
+        estimate = None
+        for depth in range(4):
+            like = [math.log(r[3]) for r in rows if r[3] and r[0] == row[0] and r[2] != row[2] and r[4 : 4 + depth] == row[4 : 4 + depth]]
+            if like:
+                estimate = (sum(like) + (15 * estimate if depth else 0)) / (len(like) + (15 if depth else 0))
+        return estimate and math.exp(estimate)
+
+    schema = "city_slug string, snapshot_date string, listing_id long, price double, room_type string, accommodates int, neighbourhood string"
+    expected = lambda rows: {tuple(r)[:3]: r.expected_price for r in K.expected_prices(spark.createDataFrame(rows, schema)).collect()}
+    found = expected(rows)
+    assert len(found) == len(rows) and all(found[r[:3]] == pytest.approx(brute(r)) for r in rows)
+    dearer = [(*r[:3], 5000.0, *r[4:]) if r[2] == 3 else r for r in rows]
+    assert expected(dearer)["c", "2024-01-01", 3] == pytest.approx(found["c", "2024-01-01", 3])
+
+
 def test_amenities_are_read_as_json(spark):
     rows = [("c", "s", 10.0, '["Wifi", "Caf\\u00e9 \\"Zoo\\"", "Wifi"]'), ("c", "s", 30.0, '["Wifi", "wifi"]'), ("c", "s", None, '["Wifi"]'), ("c", "s", 90.0, "[]"), ("c", "s", 20.0, "none"), ("c", "s", 50.0, None)]
     found = {r.amenity: (r.listings, r.share, r.median_price, r.scope_median_price) for r in K.amenity_prices(spark.createDataFrame(rows, "city_slug string, snapshot_date string, price double, amenities string")).collect()}
