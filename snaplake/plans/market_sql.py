@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from snaplake.plans.reference_sql import sql_bigint, sql_date, sql_flag, with_ctes
+from snaplake.plans.reference_sql import sql_bigint, sql_date, sql_decimal, sql_flag, with_ctes
 
 CALENDAR_BOOKING_PICKUP_SQL = f"""
 WITH days AS (
@@ -76,3 +76,40 @@ LEFT JOIN dump d ON d.city_slug = c.city_slug AND d.snapshot_date = c.snapshot_d
 WHERE c.listing_id IS NOT NULL GROUP BY ALL""",
     extra=_CHILDREN,
 )
+
+COMPARABLE_LISTINGS_SQL = with_ctes(
+    """
+SELECT l.city_slug, l.snapshot_date, l.listing_id, l.price, count(km) AS comparables, max(km) AS farthest_km, quantile_disc(other_price, 0.5) AS comparable_price
+FROM positions l LEFT JOIN nearest n USING (city_slug, snapshot_date, listing_id) GROUP BY ALL""",
+    extra=f"""
+positions AS (
+    SELECT city_slug, snapshot_date, id AS listing_id, price, room_type, accommodates,
+        CASE WHEN abs(lat) <= 90 THEN radians(lat) END AS lat, CASE WHEN abs(lon) <= 180 THEN radians(lon) END AS lon
+    FROM (SELECT *, {sql_decimal('latitude')} AS lat, {sql_decimal('longitude')} AS lon FROM repriced)
+),
+nearest AS (
+    SELECT a.city_slug, a.snapshot_date, a.listing_id, b.price AS other_price,
+        2 * 6371.0088 * asin(least(1, sqrt(sin((a.lat - b.lat) / 2) ** 2 + cos(a.lat) * cos(b.lat) * sin((a.lon - b.lon) / 2) ** 2))) AS km
+    FROM positions a JOIN positions b USING (city_slug, snapshot_date, room_type, accommodates)
+    WHERE a.listing_id <> b.listing_id AND b.price IS NOT NULL AND a.lat + a.lon + b.lat + b.lon IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY a.city_slug, a.snapshot_date, a.listing_id ORDER BY km, b.listing_id) <= 10
+)""",
+)
+
+LISTINGS_SHARING_GUESTS_SQL = f"""
+WITH guests AS (
+    SELECT DISTINCT city_slug, lid AS listing_id, guest
+    FROM (SELECT city_slug, {sql_bigint('listing_id')} AS lid, {sql_bigint('reviewer_id')} AS guest FROM raw_reviews)
+    WHERE lid IS NOT NULL AND guest IS NOT NULL
+),
+sizes AS (SELECT city_slug, listing_id, count(*) AS guests FROM guests GROUP BY ALL),
+pairs AS (
+    SELECT a.city_slug, a.listing_id, b.listing_id AS related_listing_id, count(*) AS shared_guests
+    FROM guests a JOIN guests b ON a.city_slug = b.city_slug AND a.guest = b.guest AND a.listing_id <> b.listing_id GROUP BY ALL
+)
+SELECT p.city_slug, p.listing_id, CAST(row_number() OVER w AS INTEGER) AS rank, related_listing_id, shared_guests,
+    shared_guests / (a.guests + b.guests - shared_guests) AS similarity
+FROM pairs p JOIN sizes a ON a.city_slug = p.city_slug AND a.listing_id = p.listing_id
+JOIN sizes b ON b.city_slug = p.city_slug AND b.listing_id = p.related_listing_id
+WINDOW w AS (PARTITION BY p.city_slug, p.listing_id ORDER BY shared_guests / (a.guests + b.guests - shared_guests) DESC, shared_guests DESC, related_listing_id)
+QUALIFY rank <= 10"""
