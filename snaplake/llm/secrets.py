@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snaplake.llm.format_automata import class_likelihood, classes, infer_counted, table
+from snaplake.runtime import run_folder
 from snaplake.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex", "format")
@@ -58,8 +59,13 @@ class Format:
         return own if own / len(symbols) >= self.least else -math.inf
 
 
-def learn_formats(docs: DataFrame, text_column: str) -> tuple[list[Format], list] | None:
-    """An automaton for each kind's credentials and one for other words, from all distinct ones."""
+def learn_formats(docs: DataFrame, text_column: str, rarest: int = 100_000) -> tuple[list[Format], list] | None:
+    """An automaton for each kind's credentials and one for other words, from all distinct ones.
+
+    Spark counts the class strings of all of them. Those that fewer than one in `rarest`
+    of their kind have are not learnt, so at most `rarest` of a kind reach the driver,
+    however large the corpus is.
+    """
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[str] = set()
@@ -82,8 +88,12 @@ def learn_formats(docs: DataFrame, text_column: str) -> tuple[list[Format], list
             yield pa.RecordBatch.from_arrays([batch.column("kind"), pa.array(symbols, pa.string())], ["kind", "symbols"])
 
     seen = docs.select(text_column).mapInArrow(collect, "kind int, value string").distinct()
+    spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "formats")
+    seen.mapInArrow(classify, "kind int, symbols string").groupBy("kind", "symbols").count().write.parquet(folder)
+    counted = spark.read.parquet(folder)
+    sizes = counted.groupBy("kind").agg(F.sum("count").alias("size"))  # one row for each of the four kinds
     counts: list[dict[str, int]] = [{}, {}, {}, {}]
-    for row in seen.mapInArrow(classify, "kind int, symbols string").groupBy("kind", "symbols").count().collect():
+    for row in counted.join(F.broadcast(sizes), "kind").where(F.col("count") * rarest >= F.col("size")).collect():
         counts[row.kind][row.symbols] = row["count"]
     *own, others = counts
     # Credentials without a name are among the other words, and must not count as usual.
