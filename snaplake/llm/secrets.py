@@ -74,11 +74,14 @@ def learn_formats(docs: DataFrame, text_column: str, rarest: int = 100_000) -> t
             for text in batch.column(0).to_pylist():
                 found = pattern_spans(text or "")
                 rows |= {(kind, value.rstrip(".")) for _, kind, _, value in found if value.rstrip(".")}
-                for m in WORD.finditer(text or ""):
-                    if m[0] not in done and not any(a < m.end() and m.start() < b for a, _, b, _ in found):
-                        if len(done) < 200_000:
-                            done.add(m[0])
-                        rows |= {(3, m[0][a:b]) for a, b in candidates(m[0])}
+                if found:
+                    words = {m[0] for m in WORD.finditer(text) if not any(a < m.end() and m.start() < b for a, _, b, _ in found)}
+                else:
+                    words = set(WORD.findall(text or ""))
+                words -= done
+                if len(done) < 200_000:
+                    done |= words
+                rows |= {(3, word[a:b]) for word in words for a, b in candidates(word)}
             kinds, values = zip(*sorted(rows), strict=True) if rows else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.int32()), pa.array(values, pa.string())], ["kind", "value"])
 
@@ -120,11 +123,16 @@ def find_secrets(docs: DataFrame, text_column: str = "text", margin: float = 8.0
         judged = [(a, b, classes(word[a:b])) for a, b in candidates(word)]
         return [(a, b) for a, b, x in judged if max(of.likelihood(x) for of in formats) >= class_likelihood(usual, x) + margin]
 
-    def scan(text: str, judge: Callable[[str], list[tuple[int, int]]]) -> list[dict]:
+    def scan(text: str, judge: Callable[[str], list[tuple[int, int]]], ordinary: set[str]) -> list[dict]:
         found = pattern_spans(text)
         known = [(a, b) for a, _, b, _ in found]
-        for m in WORD.finditer(text) if learnt else ():
-            for a, b in judge(m[0]):
+        # Most words are ordinary and known as such, so few texts are gone through word by word.
+        words = set(WORD.findall(text)) - ordinary if learnt else set()
+        hits = {word for word in words if judge(word)}
+        if len(ordinary) < 200_000:
+            ordinary |= words - hits
+        for m in WORD.finditer(text) if hits else ():
+            for a, b in judge(m[0]) if m[0] in hits else ():
                 start, end = m.start() + a, m.start() + b
                 if not any(x < end and start < y for x, y in known):
                     found.append((start, 3, end, text[start:end]))
@@ -132,9 +140,9 @@ def find_secrets(docs: DataFrame, text_column: str = "text", margin: float = 8.0
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
-        judge = lru_cache(1 << 17)(accepted)  # words repeat
+        judge, ordinary = lru_cache(1 << 17)(accepted), set()  # words repeat
         for batch in batches:
-            spans = [scan(text or "", judge) for text in batch.column("searched").to_pylist()]
+            spans = [scan(text or "", judge, ordinary) for text in batch.column("searched").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("record"), pa.array(spans, of)], ["record", "spans"])
 
     rows = docs.select(F.struct("*").alias("record"), F.col(text_column).alias("searched"))
