@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
 
 from snaplake.operators import ledger as L
 from snaplake.operators import models as M
@@ -159,3 +160,13 @@ def test_ledger_stream_restarts_to_the_batch_state(spark):
     batch = L.ledger_state(spark.createDataFrame([r for f in files for r in f], schema))
     cols = ["city_slug", "snapshot_date", "status", "downloaded_at", "uploaded_at", "processed_at", "completed_at"]
     assert sorted(tuple(r) for r in streamed.select(*cols).collect()) == sorted(tuple(r) for r in batch.select(*cols).collect())
+
+
+def test_quality_summary_means_leave_nulls_out_and_round_half_up(spark):
+    rows = [("s", "a", 4.5, "x", 10, 1), ("s", "a", None, "x", 11, None), ("s", "a", 5.0, None, None, 2), ("s", "b", None, None, None, None)]
+    rows += [("t", "a", 1.0, "x", n, 0) for n in [1] + [0] * 19]  # a mean of 0.05
+    schema = "snapshot_date string, city string, review_scores_rating double, neighbourhood string, availability_365 int, number_of_reviews int"
+    summary = M.dq_metrics_summary(spark.createDataFrame(rows, schema), F.current_timestamp())
+    assert {tuple(r)[:2]: tuple(r)[2:-1] for r in summary.collect()} == {
+        ("s", "a"): (3, 2, 2, 66.67, 10.5, 1.5), ("s", "b"): (1, 0, 0, 0.0, None, None), ("t", "a"): (20, 20, 20, 100.0, 0.1, 0.0),
+    }
