@@ -32,6 +32,8 @@ NO_VARIANCE = 1e-12
 #: Eigenvalues that one contour encloses, unless more lie too close together to be parted.
 INSIDE = 12
 CONTOUR_POINTS = 8
+#: A contour hardly lets anything through from beyond this many radii. All that is nearer needs room in the search.
+REACH = 1.6
 
 
 # ---------------------------------------------------------------- spectrum
@@ -63,21 +65,22 @@ def count_above(diagonal: np.ndarray, off: np.ndarray, shifts: np.ndarray) -> np
     return above
 
 
-def _intervals(diagonal: np.ndarray, off: np.ndarray, most: int, total: float) -> list[tuple[float, float, int]]:
-    """Intervals (low, high, eigenvalues inside) over the largest `most` eigenvalues, cut where gaps are wide."""
+def _intervals(diagonal: np.ndarray, off: np.ndarray, most: int, total: float) -> list[tuple[float, float, int, int]]:
+    """Intervals (low, high, eigenvalues inside, eigenvalues in reach) over the largest `most` eigenvalues, cut where gaps are wide."""
     present = int(count_above(diagonal, off, np.array([NO_VARIANCE * total]))[0])
     if not present:
         return []
     most = min(most, present)
     # Halving brackets the eigenvalues of rank 1, 2, ... closely enough to see the gaps between them.
     low, high = np.zeros(present), np.full(present, total * (1 + 1e-9))
-    for _ in range(40):
+    for _ in range(52):
         middle = (low + high) / 2
         inside = count_above(diagonal, off, middle) > np.arange(present)
         low, high = np.where(inside, middle, low), np.where(inside, high, middle)
     near = np.append((low + high) / 2, 0.0)
     gaps = near[:-1] - near[1:]  # gap i parts ranks i and i + 1
-    out, begin, top = [], 0, near[0] + total * 1e-3
+    out, begin = [], 0
+    top = near[0] + max(near[0] - near[min(INSIDE, present - 1)], 1e-3 * near[0]) / 10
     while begin < most:
         choices = np.arange(min(begin + INSIDE // 2, most) - 1, min(begin + INSIDE, present))
         if begin + INSIDE >= most:
@@ -86,7 +89,9 @@ def _intervals(diagonal: np.ndarray, off: np.ndarray, most: int, total: float) -
         while gaps[cut] < 1e-9 * near[0] and cut < present - 1:  # a cluster stays together
             cut += 1
         bottom = near[cut] - gaps[cut] / 2
-        out.append((bottom, top, cut + 1 - begin))
+        centre, reach = (bottom + top) / 2, REACH * (top - bottom) / 2
+        below, above = count_above(diagonal, off, np.array([centre - reach, centre + reach]))
+        out.append((bottom, top, cut + 1 - begin, int(below - above)))
         begin, top = cut + 1, bottom
     return out
 
@@ -97,26 +102,31 @@ def _rayleigh_ritz(matrix: np.ndarray, space: np.ndarray) -> tuple[np.ndarray, n
     return values, basis @ turns
 
 
-def contour_eigenvectors(matrix: np.ndarray, low: float, high: float, expected: int) -> np.ndarray:
-    """The eigenvectors of a symmetric matrix with eigenvalues in an interval, of which `expected` exist."""
+def contour_eigenvectors(matrix: np.ndarray, low: float, high: float, expected: int, in_reach: int) -> np.ndarray:
+    """The eigenvectors of a symmetric matrix with eigenvalues in an interval, of which `expected` exist.
+
+    Where eigenvalues lie close together, as for many vectors without a preferred direction, some
+    just outside pass the contour almost as well as those inside. The search has room for all of them.
+    """
     size, centre, radius = len(matrix), (low + high) / 2, (high - low) / 2
     nodes, weights = np.polynomial.legendre.leggauss(CONTOUR_POINTS)
     around = radius * np.exp(0.5j * np.pi * (1 - nodes))  # the upper half; the lower one mirrors it
-    width = min(size, expected + max(6, expected // 2))
+    width = min(size, max(in_reach, expected) + 6)
     space = np.random.default_rng(1).standard_normal((size, width))
     tolerance = 1e-13 * np.linalg.norm(matrix)
     for _ in range(40):
         solved = [w * (z * np.linalg.solve((centre + z) * np.eye(size) - matrix, space)).real for z, w in zip(around, weights)]
         values, vectors = _rayleigh_ritz(matrix, np.sum(solved, axis=0))
-        inside = (values > low) & (values < high)
-        found = vectors[:, inside]
-        error = np.linalg.norm(matrix @ found - found * values[inside], axis=0).max(initial=0)
-        if inside.sum() == expected and error <= tolerance:
-            break
+        # What the contour left out shows up as chance directions, some with values inside; only true ones leave no error.
+        error = np.linalg.norm(matrix @ vectors - vectors * values, axis=0)
+        inside = np.flatnonzero((values > low) & (values < high))
+        found = inside[np.argsort(error[inside])[:expected]]
+        if len(found) == expected and error[found].max(initial=0) <= tolerance:
+            return vectors[:, found]
         space = vectors
-    if inside.sum() != expected:
-        raise ArithmeticError(f"{inside.sum()} of {expected} eigenvalues found between {low} and {high}")
-    return found
+    if width < size:
+        return contour_eigenvectors(matrix, low, high, expected, 2 * width)
+    raise ArithmeticError(f"{len(found)} of {expected} eigenvalues found between {low} and {high}")
 
 
 def strongest_components(covariance: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:

@@ -20,6 +20,18 @@ def test_components_equal_a_full_decomposition(spectrum):
     assert np.allclose(vectors.T @ vectors, np.eye(len(values)), atol=1e-12)
 
 
+@pytest.mark.parametrize("strong", [0, 9])
+def test_components_are_found_among_nearly_equal_ones(strong):
+    # Covariances as many vectors without a preferred direction give them, some with a few strong directions added.
+    for seed in range(40):
+        rng = np.random.default_rng(seed)
+        noise, axes = rng.standard_normal((64, 64)), rng.standard_normal((64, strong))
+        matrix = 100 * np.eye(64) + (noise + noise.T) / 10 ** (seed % 4) + axes @ axes.T
+        values, vectors = W.strongest_components(matrix, 32)
+        assert np.allclose(values, np.linalg.eigvalsh(matrix)[::-1][:32], rtol=1e-12)
+        assert np.allclose(matrix @ vectors, vectors * values, atol=1e-9)
+
+
 def test_inertia_counts_eigenvalues():
     a = np.random.default_rng(3).standard_normal((30, 30))
     shifts = np.linspace(-12, 12, 25)
