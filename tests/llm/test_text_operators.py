@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -60,6 +61,24 @@ def test_repeated_passages_equal_brute_force(docs, bucket_bytes):
     assert Counter(r.kept for r in found) == expected
 
 
+@pytest.fixture
+def unordered(spark, docs):
+    """The documents in another order each time they are read, as a shuffle between machines may hand them over."""
+
+    def turn(batches):
+        rows = pa.Table.from_batches(batches)
+        yield from rows.take(np.random.default_rng().permutation(len(rows))).combine_chunks().to_batches()
+
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    yield docs.coalesce(1).mapInArrow(turn, docs.schema)
+    spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_repeated_bytes_do_not_depend_on_row_order(docs, unordered):
+    found = [sorted(map(repr, suffix_dedup.remove_repeated_bytes(x, width=60).collect())) for x in (docs, unordered)]
+    assert found[0] == found[1]
+
+
 def test_texts_written_to_collide_stay(spark):
     # Two letters in Thue-Morse order: sums of powers modulo 2**64 take this word and its complement for equal.
     bits = [bin(i).count("1") % 2 for i in range(2048)]
