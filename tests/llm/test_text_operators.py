@@ -79,6 +79,11 @@ def test_repeated_bytes_do_not_depend_on_row_order(docs, unordered):
     assert found[0] == found[1]
 
 
+def test_repeated_passages_do_not_depend_on_row_order(docs, unordered):
+    found = [sorted(map(repr, block_dedup.remove_repeated_passages(x, width=11).collect())) for x in (docs, unordered)]
+    assert found[0] == found[1]
+
+
 def test_texts_written_to_collide_stay(spark):
     # Two letters in Thue-Morse order: sums of powers modulo 2**64 take this word and its complement for equal.
     bits = [bin(i).count("1") % 2 for i in range(2048)]
