@@ -73,7 +73,7 @@ class _Words(Bucket):
             stay = [0, *(x for span in edges for x in span), len(words)]
             kept.append(b" ".join([w for a, b in zip(stay[::2], stay[1::2], strict=True) for w in words[a:b]]))
         of = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-        return pa.table({"id": self.ids, "n_words": pa.array([len(x) for x in self.words], pa.int64()), "removed": pa.array(spans, of), "kept": pa.array(kept, pa.binary()).cast(pa.string())})
+        return pa.table({"id": self.ids, "n_words": pa.array([len(x) for x in self.words], pa.int64()), "removed": pa.array(spans, of), "kept": pa.array(kept, pa.binary())})
 
 
 def remove_repeated_passages(docs: DataFrame, width: int = 35, id_column: str = "doc_id", text_column: str = "text", bucket_bytes: int = 2 << 20) -> DataFrame:
@@ -89,9 +89,10 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35, id_column: str =
     dealt, total = deal(docs, id_column, F.col(text_column), bucket_bytes)
     kind = docs.schema[id_column].dataType
     span = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
-    schema = T.StructType([T.StructField("id", kind), T.StructField("n_words", T.LongType()), T.StructField("removed", span), T.StructField("kept", T.StringType())])
+    schema = T.StructType([T.StructField("id", kind), T.StructField("n_words", T.LongType()), T.StructField("removed", span), T.StructField("kept", T.BinaryType())])
     found = mark_repeats(dealt, total, lambda rows: _Words(rows, width), schema)
-    return found.withColumnRenamed("id", id_column)
+    # Arrow refuses text that is not valid UTF-8, which Spark's strings may hold; bytes pass as they are.
+    return found.withColumnRenamed("id", id_column).withColumn("kept", F.col("kept").cast("string"))
 
 
 def repeated_passages(spark, tables_dir: str) -> DataFrame:

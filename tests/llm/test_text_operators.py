@@ -93,6 +93,13 @@ def test_texts_written_to_collide_stay(spark):
     assert {r.doc_id: r.kept for r in found} == dict(rows)
 
 
+def test_broken_text_keeps_its_bytes(spark):
+    # Deliberately corrupted text, made up for this test: 0xFF never occurs in UTF-8.
+    docs = spark.createDataFrame([(0, bytearray(b"a  \xff b")), (1, bytearray(b"c"))], "doc_id long, text binary").withColumn("text", F.col("text").cast("string"))
+    found = block_dedup.remove_repeated_passages(docs).select("doc_id", "n_words", F.col("kept").cast("binary").alias("kept")).collect()
+    assert {(r.doc_id, r.n_words, bytes(r.kept)) for r in found} == {(0, 3, b"a \xff b"), (1, 1, b"c")}
+
+
 def test_markers_spread_over_all_ranges():
     low = np.sort(np.random.default_rng(0).integers(0, 2**50, 200_000, dtype=np.uint64) & exchange.MARKER_BITS)
     dealt = np.sort(exchange.spread(low))
