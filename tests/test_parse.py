@@ -39,6 +39,13 @@ def test_date(spark):
     assert _apply(spark, P.parse_date, values) == expected
 
 
+def test_texts_close_to_the_plain_form(spark):
+    dates = ["2024-01-5\t", "2024-01-5 ", "2024-02-30", "+202-01-01", "2024-01- 5", "2024-1-05x", "\t024-01-05", "2024-01-05"]
+    assert _apply(spark, P.parse_date, dates) == [None, dt.date(2024, 1, 5), None, None, None, None, None, dt.date(2024, 1, 5)]
+    assert _apply(spark, P.parse_int, ["12\t", "+12", "-0", "-12", "012", "2147483648", "12L"]) == [None, 12, 0, -12, 12, None, None]
+    assert _apply(spark, P.parse_money, ["$,1$2,", "1 2", "$12f"]) == [12.0, None, None]
+
+
 def test_text(spark):
     assert _apply(spark, P.title_case, ["hell's kitchen", "Bedford-Stuyvesant", "SoHo", "  padded  x "]) == [
         "Hell's Kitchen", "Bedford-stuyvesant", "Soho", "Padded  X"]

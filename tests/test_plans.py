@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from snaplake.operators.cleaning import clean_calendar, clean_listings
 from snaplake.operators.star import dim_host
@@ -42,8 +43,8 @@ def test_no_python_rows_and_no_cartesian_products(spark, small_dir, fn):
 def test_dedup_limits_rows_before_the_shuffle(spark, small_dir):
     # Listing ids are nearly unique: no map-side sort for a pre-limit.
     assert "WindowGroupLimit" not in plan_of(clean_listings(read_raw(spark, small_dir, "listings")))
-    # A multi-unit listing repeats each calendar day once per unit.
-    assert "Partial" in plan_of(clean_calendar(read_raw(spark, small_dir, "calendar")))
+    # One task reads a whole dump file, so calendar days are sorted only after the shuffle.
+    assert "WindowGroupLimit" not in plan_of(clean_calendar(read_raw(spark, small_dir, "calendar")))
     # A busy host is reduced per map task before its rows are shuffled.
     assert "Partial" in plan_of(dim_host(clean_listings(read_raw(spark, small_dir, "listings"))))
 
@@ -63,6 +64,17 @@ def test_lake_reads_prune_partitions(spark, small_dir):
     assert pruned.select("city_slug", "snapshot_date").distinct().count() <= 1
 
 
+def test_writes_do_not_sort_whole_tasks_by_scope(spark, small_dir, tmp_path, monkeypatch):
+    raw = read_raw(spark, small_dir, "calendar").repartition("city_slug", "snapshot_date")
+    setting, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    before = spark.conf.get(setting)
+    save = DataFrameWriter.save
+    monkeypatch.setattr(DataFrameWriter, "save", lambda self, path: (seen.append(int(spark.conf.get(setting))), save(self, path))[1])
+    write_scopes(raw, f"{tmp_path}/t", rebalance=False)
+    assert seen[0] > 0 and spark.conf.get(setting) == before
+    assert read_scopes(spark, f"{tmp_path}/t", raw.schema).count() == raw.count()
+
+
 def test_calendar_medians_are_aggregated_before_the_join(spark, small_dir):
     plan = plan_of(models.repriced_listings(spark, small_dir))
     assert "partial_percentile_disc" in plan
