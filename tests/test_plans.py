@@ -78,3 +78,11 @@ def test_writes_do_not_sort_whole_tasks_by_scope(spark, small_dir, tmp_path, mon
 def test_calendar_medians_are_aggregated_before_the_join(spark, small_dir):
     plan = plan_of(models.repriced_listings(spark, small_dir))
     assert "partial_percentile_disc" in plan
+
+
+def test_repricing_sorts_the_calendar_once(spark, small_dir):
+    repriced = models.repriced_listings(spark, small_dir)
+    repriced.collect()
+    ran = plan_of(repriced).split("== Initial Plan ==")[0]
+    # One window keeps a row per listing, one a row per calendar day.
+    assert ran.count("- Window [") + ran.count(") Window [") == 2 and "ReusedExchange" in ran
