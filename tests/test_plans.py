@@ -75,6 +75,15 @@ def test_writes_do_not_sort_whole_tasks_by_scope(spark, small_dir, tmp_path, mon
     assert read_scopes(spark, f"{tmp_path}/t", raw.schema).count() == raw.count()
 
 
+def test_calendar_days_of_a_month_are_cleaned_together(spark, small_dir):
+    plan = plan_of(clean_calendar(read_raw(spark, small_dir, "calendar")))
+    assert plan.count("Exchange hashpartitioning(_listing_id") == 1 and "_month" in plan.split("Exchange hashpartitioning(")[1].split(")")[0]
+
+
+def test_prices_leave_other_calendar_columns_unread(spark, small_dir):
+    assert "adjusted_price" not in plan_of(models.repriced_listings(spark, small_dir))
+
+
 def test_calendar_medians_are_aggregated_before_the_join(spark, small_dir):
     plan = plan_of(models.repriced_listings(spark, small_dir))
     assert "partial_percentile_disc" in plan

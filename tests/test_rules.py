@@ -10,7 +10,7 @@ from snaplake.operators import ledger as L
 from snaplake.operators import models as M
 from snaplake.operators import quality as Qy
 from snaplake.operators import star as S
-from snaplake.operators.cleaning import LISTING_SPEC, clean_calendar, clean_listings
+from snaplake.operators.cleaning import LISTING_SPEC, clean_calendar, clean_calendar_prices, clean_listings
 
 LISTING_COLS = ["city_slug", "snapshot_date"] + [c for c, _ in LISTING_SPEC]
 
@@ -170,3 +170,17 @@ def test_quality_summary_means_leave_nulls_out_and_round_half_up(spark):
     assert {tuple(r)[:2]: tuple(r)[2:-1] for r in summary.collect()} == {
         ("s", "a"): (3, 2, 2, 66.67, 10.5, 1.5), ("s", "b"): (1, 0, 0, 0.0, None, None), ("t", "a"): (20, 20, 20, 100.0, 0.1, 0.0),
     }
+
+
+def test_calendar_prices_are_those_of_the_whole_rows(spark):
+    day = {"city_slug": "c", "snapshot_date": "2025-01-01", "listing_id": "1"}
+    raw = calendar(spark, [
+        {**day, "date": "2025-02-01", "available": "t", "price": "$9.00", "adjusted_price": "$1.00"},
+        {**day, "date": "2025-02-01", "available": "t", "price": "$10.00", "adjusted_price": "$2.00"},
+        {**day, "date": "2025-02-01", "available": "t", "price": "$10.00", "adjusted_price": "$1.00"},
+        {**day, "date": "2025-02-02", "available": None, "price": "$5.00"},
+        {**day, "date": "2025-02-02", "available": "t", "price": None, "minimum_nights": "1"},
+    ])
+    prices = clean_calendar_prices(raw)
+    assert sorted((str(r.date), r.available, r.price) for r in prices.collect()) == [("2025-02-01", True, 10.0), ("2025-02-02", True, None)]
+    assert prices.exceptAll(clean_calendar(raw).select(*prices.columns)).count() == 0
