@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from snaplake.operators.cleaning import clean_calendar, clean_listings
 from snaplake.operators.star import dim_host
-from snaplake.plans import checks, history, lake_jobs, ledger, models
+from snaplake.plans import checks, history, lake_jobs, ledger, market, models
 from snaplake.sources.lake import read_scopes, write_scopes
 from snaplake.sources.tables import read_raw
 
@@ -84,6 +84,10 @@ def test_prices_leave_other_calendar_columns_unread(spark, small_dir):
     assert "adjusted_price" not in plan_of(models.repriced_listings(spark, small_dir))
 
 
+def test_the_price_index_cleans_the_calendar_once(spark, small_dir):
+    assert "raw_calendar" not in plan_of(market.like_for_like_price_index(spark, small_dir))
+
+
 def test_calendar_medians_are_aggregated_before_the_join(spark, small_dir):
     plan = plan_of(models.repriced_listings(spark, small_dir))
     assert "partial_percentile_disc" in plan
