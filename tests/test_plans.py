@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from snaplake.operators.cleaning import clean_calendar, clean_listings
+from snaplake.operators.dedup import SCOPE
 from snaplake.operators.star import dim_host
 from snaplake.plans import checks, history, lake_jobs, ledger, market, models
 from snaplake.sources.lake import read_scopes, write_scopes
 from snaplake.sources.tables import read_raw
+from snaplake.sources.versions import VersionedTables
 
 
 def plan_of(df) -> str:
@@ -75,6 +77,16 @@ def test_writes_do_not_sort_whole_tasks_by_scope(spark, small_dir, tmp_path, mon
     assert read_scopes(spark, f"{tmp_path}/t", raw.schema).count() == raw.count()
 
 
+def test_committed_tables_are_written_without_a_sort_by_part(spark, tmp_path, monkeypatch):
+    rows = spark.createDataFrame([("c", "2025-01-01", 1), ("d", "2025-01-01", 2)], "city_slug string, snapshot_date string, n int")
+    setting, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    parquet = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: (seen.append(int(spark.conf.get(setting))), parquet(self, path))[1])
+    tables = VersionedTables(spark, str(tmp_path))
+    parts = tables.stage("t", rows, SCOPE)
+    assert seen[0] > 0 and sorted(r.n for r in tables.read("t", SCOPE, parts).collect()) == [1, 2]
+
+
 def test_calendar_days_of_a_month_are_cleaned_together(spark, small_dir):
     plan = plan_of(clean_calendar(read_raw(spark, small_dir, "calendar")))
     assert plan.count("Exchange hashpartitioning(_listing_id") == 1 and "_month" in plan.split("Exchange hashpartitioning(")[1].split(")")[0]
